@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,8 +32,10 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return v.tz_localize(None).value // 1000 if v.tzinfo else v.value // 1000
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).value // 1000
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value // 1000
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
