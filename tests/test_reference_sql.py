@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pagevitals.plans import audits, behaviour, core
+from pagevitals.plans import audits, behaviour, core, vitals
 from pagevitals.plans.sql import reference_sql
 from tests.compare import assert_same
 
@@ -38,6 +38,25 @@ QUERIES = {
     "page_views_daily_by_path": behaviour.page_views_daily_by_path,
     "traffic_source_sessions": behaviour.traffic_source_sessions,
     "engagement_time_by_page": behaviour.engagement_time_by_page,
+    "vitals_p75_by_day_metric": vitals.vitals_p75_by_day_metric,
+    "vitals_p75_by_page_metric": vitals.vitals_p75_by_page_metric,
+    "vitals_p75_by_device_metric": vitals.vitals_p75_by_device_metric,
+    "vitals_p75_by_country_metric": vitals.vitals_p75_by_country_metric,
+    "vitals_p75_by_traffic_metric": vitals.vitals_p75_by_traffic_metric,
+    "vitals_p75_by_user_type_engagement": vitals.vitals_p75_by_user_type_engagement,
+    "rating_distribution_daily": vitals.rating_distribution_daily,
+    "page_core_vitals_assessment": vitals.page_core_vitals_assessment,
+    "rolling_28_day_p75": vitals.rolling_28_day_p75,
+    "metric_histogram": vitals.metric_histogram,
+    "top_debug_targets_poor": vitals.top_debug_targets_poor,
+    "day_over_day_regressions": vitals.day_over_day_regressions,
+    "daily_p75_anomalies": vitals.daily_p75_anomalies,
+    "conversion_by_lcp_rating": vitals.conversion_by_lcp_rating,
+    "engagement_by_inp_rating": vitals.engagement_by_inp_rating,
+    "vitals_by_browser": vitals.vitals_by_browser,
+    "report_drift_by_metric": vitals.report_drift_by_metric,
+    "landing_page_vitals": vitals.landing_page_vitals,
+    "vitals_by_arrival_lag": vitals.vitals_by_arrival_lag,
 }
 
 
