@@ -255,7 +255,7 @@ def engagement_by_inp_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("engaged_share", F.col("n_engaged") / F.col("n_sessions"))
 
 
-def _measurements(hits: DataFrame) -> DataFrame:
+def metric_reports(hits: DataFrame) -> DataFrame:
     """Metric hits with an int-slot session id and a string-slot metric id, typed."""
     metric_hits = hits.where(F.col("event_name").isin(*METRIC_NAMES))
     first = _first_value
@@ -284,7 +284,7 @@ def vitals_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     A measurement is all reports sharing (site, session, metric id, name); its
     value is the largest report and its browser the smallest browser name.
     """
-    m = _measurements(ExportTables(data_dir).hits(spark)).groupBy(*MEASUREMENT).agg(
+    m = metric_reports(ExportTables(data_dir).hits(spark)).groupBy(*MEASUREMENT).agg(
         F.max("value").alias("value"), F.min("browser").alias("browser")
     )
     p = nearest_rank(m, ["property_id", "browser", "event_name"], "value", count_out="n_measurements")
@@ -293,7 +293,7 @@ def vitals_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_drift_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much metrics grow between their first and their largest report."""
-    valued = _measurements(ExportTables(data_dir).hits(spark)).where(F.col("value").isNotNull())
+    valued = metric_reports(ExportTables(data_dir).hits(spark)).where(F.col("value").isNotNull())
     m = valued.groupBy(*MEASUREMENT).agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("value", F.struct("event_timestamp", "value")).alias("first_value"),
