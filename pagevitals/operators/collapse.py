@@ -17,15 +17,18 @@ from pagevitals.functions import columns as C
 MEASUREMENT_KEY = ("property_id", "ga_session_id", "metric_id")
 
 
-def collapse_reports(extracted: DataFrame) -> DataFrame:
+def collapse_reports(extracted: DataFrame, with_shards: bool = False) -> DataFrame:
     """One row per (property_id, ga_session_id, metric_id) of extracted hits.
 
     Rows without a session id are dropped before the shuffle; NULL metric ids
     form one group per session, so a session's markers merge into it.  Each
     text column takes its smallest non-NULL value, independently of the others,
     which makes the choice deterministic.  Value and time are independent: the
-    largest value need not be the latest report's.
+    largest value need not be the latest report's.  `with_shards` adds the
+    set of shards (table suffixes) the group's reports came from; a
+    measurement's reports span at most the few days its page stayed open.
     """
+    extra = [F.collect_set("table_suffix").alias("shards")] if with_shards else []
     return (
         extracted.where(F.col("ga_session_id").isNotNull())
         .withColumn("page_path", C.page_path("page_location"))
@@ -47,6 +50,7 @@ def collapse_reports(extracted: DataFrame) -> DataFrame:
             F.min("traffic_source").alias("traffic_source"),
             F.min("page_path").alias("page_path"),
             F.min("debug_target").alias("debug_target"),
+            *extra,
         )
     )
 

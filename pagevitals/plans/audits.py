@@ -108,16 +108,24 @@ def daily_intraday_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, rows that are exact copies of another row (nested columns included).
 
-    Copies are counted by grouping on every column, which Spark combines
-    map-side, so even a huge group of copies shrinks before the shuffle.
+    Rows are first counted per 64-bit hash of all their columns, a shuffle of
+    small rows.  A row alone under its hash is certainly distinct; only rows
+    whose hash repeats (the copies, and any collisions) are compared exactly by
+    grouping on every column.  Both groupings combine map-side, so even a huge
+    group of copies shrinks before the shuffle.
     """
     hits = ExportTables(data_dir).hits(spark)
     columns = [c for c in hits.columns if c != "source"]
-    distinct_rows = hits.groupBy("source", *columns).agg(F.count(F.lit(1)).alias("copies"))
-    out = distinct_rows.groupBy("source", "table_suffix").agg(
-        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-    )
-    return out.select("source", "table_suffix", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_extra"))
+    shard = ["source", "table_suffix"]
+    hashed = hits.withColumn("_h", F.xxhash64(*columns))
+    per_hash = hashed.groupBy(*shard, "_h").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_hash.where(F.col("n") > 1).select(*shard, "_h")
+    exact = hashed.join(repeated, [*shard, "_h"], "left_semi").groupBy("source", *columns).agg(F.count(F.lit(1)).alias("c"))
+    distinct_repeated = exact.groupBy(*shard).agg(F.count(F.lit(1)).alias("m"))
+    totals = per_hash.groupBy(*shard).agg(F.sum("n").alias("n_rows"), F.count_if(F.col("n") == 1).alias("singles"))
+    out = totals.join(distinct_repeated, shard, "left")
+    n_distinct = F.col("singles") + F.coalesce("m", F.lit(0))
+    return out.select(*shard, "n_rows", n_distinct.alias("n_distinct"), (F.col("n_rows") - n_distinct).alias("n_extra"))
 
 
 def _session_entry_state(params: str = "event_params") -> tuple[Column, Column, Column]:

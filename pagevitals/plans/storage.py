@@ -18,7 +18,7 @@ from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
-from pagevitals.operators.summary import property_summary, summarize_groups, with_event_day
+from pagevitals.operators.summary import summarize_groups, with_event_day
 from pagevitals.sources import tables as store
 from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
 from pagevitals.plans.audits import HIT_IDENTITY
@@ -31,8 +31,14 @@ def summary_table(spark: SparkSession, root: str) -> store.VersionedTable:
 
 
 def shard_fingerprints(hits: DataFrame) -> list[dict]:
-    """Row count and content hash of every shard: a version stamp, one row per shard."""
-    stamp = F.xxhash64(*[F.col(c) for c in hits.columns if c != "source"])
+    """A version stamp of every shard: its row count and a hash of its rows' narrow columns.
+
+    Only narrow columns are read, never the parameter lists, so stamping costs
+    a small fraction of a scan.  A shard rewritten with the same hits but
+    different parameters keeps its stamp; pass such shards explicitly to
+    `incremental_refresh`.  The result has one row per shard.
+    """
+    stamp = F.xxhash64("event_timestamp", "event_name", "user_pseudo_id", "event_date", "property_id")
     rows = hits.groupBy("source", "table_suffix").agg(
         F.count(F.lit(1)).alias("n"), F.sum(stamp.cast("decimal(38,0)")).cast("string").alias("h")
     )
@@ -45,6 +51,11 @@ def session_index(hits: DataFrame) -> DataFrame:
     return ex.where(F.col("ga_session_id").isNotNull()).select("table_suffix", "ga_session_id").distinct()
 
 
+def index_of_groups(groups: DataFrame) -> DataFrame:
+    """The shard session index, from groups collapsed with their shard sets."""
+    return groups.select(F.explode("shards").alias("table_suffix"), "ga_session_id").distinct()
+
+
 def refresh_summary(spark: SparkSession, hits: DataFrame, property_id: str | int, root: str) -> DataFrame:
     """Rebuild one property's stored summary from all its shards and read it back.
 
@@ -56,10 +67,12 @@ def refresh_summary(spark: SparkSession, hits: DataFrame, property_id: str | int
     pid = parse_property_id(str(property_id))
     scoped = hits.where(F.col("property_id") == F.lit(pid))
     table = summary_table(spark, root)
-    rows = with_event_day(property_summary(scoped, pid))
+    groups = collapse_reports(extract_event_params(scoped), with_shards=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = with_event_day(summarize_groups(groups).select(*S.SUMMARY_COLUMNS))
     index_root = new_run_folder(spark, "session-index")
-    session_index(scoped).write.parquet(index_root)
+    index_of_groups(groups).write.parquet(index_root)
     table.replace(rows, CLUSTER, {"property_id": pid, "shards": shard_fingerprints(scoped), "session_index": index_root})
+    groups.unpersist()
     return table.read()
 
 
