@@ -95,16 +95,17 @@ def param_entries(params: Column | str, keys: tuple[str, ...] = SUMMARY_PARAM_KE
     """The entries of a parameter list whose key is one of `keys`, as a map.
 
     A row holding one of `keys` more than once fails the job, because a lookup
-    of that key would be ambiguous; repeats of other keys and NULL keys are
-    ignored.  A NULL or empty list gives a NULL or empty map.
+    of that key would be ambiguous: building the map raises on the duplicate
+    under Spark's default key policy, and the size check below raises under
+    a last-wins policy.  Repeats of other keys and NULL keys are ignored.  A
+    NULL or empty list gives a NULL or empty map.
     """
     wanted = F.filter(_col(params), lambda e: e["key"].isin(*keys))
-    wanted_keys = F.transform(wanted, lambda e: e["key"])
-    repeated = F.size(F.array_distinct(wanted_keys)) < F.size(wanted_keys)
+    entries = F.map_from_entries(wanted)
     return F.when(
-        repeated,
+        F.size(entries) < F.size(wanted),
         F.raise_error(F.lit("a parameter list repeats one of the keys " + ", ".join(keys))),
-    ).otherwise(F.map_from_entries(wanted))
+    ).otherwise(entries)
 
 
 def param_value(entries: Column, key: str) -> Column:
