@@ -82,10 +82,20 @@ def test_intraday_copy_doubles_only_revenue(spark):
 
 def test_repeated_summary_key_fails(spark):
     bad = [hit(0, "LCP", [param("ga_session_id", int_=1), param("metric_id", string="a"), param("metric_id", string="b")])]
-    with pytest.raises(Exception, match="repeats"):
+    with pytest.raises(Exception, match="repeats|DUPLICATED_MAP_KEY"):
         property_summary(frame(spark, bad), 1).collect()
 
 
+def test_repeated_summary_key_fails_under_last_wins_policy(spark):
+    bad = [hit(0, "LCP", [param("ga_session_id", int_=1), param("metric_id", string="a"), param("metric_id", string="b")])]
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    try:
+        with pytest.raises(Exception, match="repeats"):
+            property_summary(frame(spark, bad), 1).collect()
+    finally:
+        spark.conf.unset("spark.sql.mapKeyDedupPolicy")
+
+
 def test_unread_repeats_null_keys_and_dropped_rows(spark):
     rows = [
         hit(0, "LCP", [param("ga_session_id", int_=1), param("metric_id", string="a"), param("page_title", string="x"), param("page_title", string="y"), param(None, string="z"), param("metric_value", int_=100)]),
