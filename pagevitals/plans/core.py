@@ -18,6 +18,16 @@ from pagevitals.schema import METRIC_NAMES
 from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
 
 
+def scan_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily shard of the export as one table, with no date bound."""
+    return ExportTables(data_dir).daily(spark)
+
+
+def scan_with_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and intraday shards as one bag of hits; a hit in both appears twice."""
+    return ExportTables(data_dir).hits(spark)
+
+
 def web_vitals_summary(spark: SparkSession, data_dir: str, property_id: str | int | None = None) -> DataFrame:
     """One property's metric hits as one row per session and measurement.
 

@@ -1,0 +1,3 @@
+-- Every daily-shard hit (flat columns; nested ones are compared in the Spark tests).
+SELECT event_date, event_timestamp, event_name, user_pseudo_id, user_first_touch_timestamp, platform, property_id, table_suffix
+FROM export_events

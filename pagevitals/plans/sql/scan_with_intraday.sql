@@ -1,0 +1,6 @@
+-- Daily and intraday hits as one bag (flat columns).
+SELECT event_date, event_timestamp, event_name, user_pseudo_id, user_first_touch_timestamp, platform, property_id, table_suffix, 'daily' AS source
+FROM export_events
+UNION ALL
+SELECT event_date, event_timestamp, event_name, user_pseudo_id, user_first_touch_timestamp, platform, property_id, table_suffix, 'intraday' AS source
+FROM intraday_events

@@ -185,39 +185,69 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
     return table.read()
 
 
+EVENTS_STORED = S.T.StructType(
+    [f for f in S.EVENTS.fields if f.name not in ("property_id", "table_suffix")]
+    + [
+        S.T.StructField("load", S.T.StringType()),
+        S.T.StructField("property_id", S.T.LongType()),
+        S.T.StructField("source", S.T.StringType()),
+        S.T.StructField("table_suffix", S.T.StringType()),
+    ]
+)
+
+
+def current_loads(spark: SparkSession, root: str) -> dict[tuple[str, str], dict]:
+    """The newest ledger entry of every loaded shard, keyed by (source, table_suffix)."""
+    ledger = f"{root}/_ledger"
+    current: dict[tuple[str, str], dict] = {}
+    for name in store.list_names(spark, ledger):
+        if name.endswith(".json"):
+            for entry in json.loads(store.read_text(spark, f"{ledger}/{name}")):
+                current[(entry["source"], entry["table_suffix"])] = entry
+    return current
+
+
+def read_loaded_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored events table: for every shard, the rows of its newest load only."""
+    paths = [
+        f"{root}/events/load={e['load']}/property_id=*/source={e['source']}/table_suffix={e['table_suffix']}"
+        for e in current_loads(spark, root).values()
+    ]
+    if not paths:
+        return spark.createDataFrame([], EVENTS_STORED).drop("load")
+    rows = spark.read.schema(EVENTS_STORED).option("basePath", f"{root}/events").parquet(*sorted(paths))
+    return rows.drop("load")
+
+
 def ingest_shards(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     """Load shards into one typed events table partitioned by property and shard.
 
-    A ledger of loaded shards (with their fingerprints) is appended after each
-    load, so a restart loads only shards missing from it or changed since;
-    a reloaded shard overwrites its own partition only.  Returns what each
+    Each load writes the shards it takes under its own `load=<run>` folder and
+    then appends a ledger entry per shard (with the shard's fingerprint).  The
+    table is, for every shard, its newest load, so a reloaded shard replaces
+    its earlier rows without any file being overwritten, and a restart loads
+    only shards missing from the ledger or changed since.  Returns what each
     stored shard holds.
     """
-    ledger_root = f"{root}/_ledger"
-    events_root = f"{root}/events"
     prints = shard_fingerprints(hits)
-    loaded = set()
-    for name in store.list_names(spark, ledger_root):
-        if name.endswith(".json"):
-            for s in json.loads(store.read_text(spark, f"{ledger_root}/{name}")):
-                loaded.add((s["source"], s["table_suffix"], s["n"], s["h"]))
-    missing = [s for s in prints if (s["source"], s["table_suffix"], s["n"], s["h"]) not in loaded]
+    loaded = current_loads(spark, root)
+    missing = []
+    for shard in prints:
+        entry = loaded.get((shard["source"], shard["table_suffix"]))
+        if entry is None or (entry["n"], entry["h"]) != (shard["n"], shard["h"]):
+            missing.append(shard)
     if missing:
+        run_id = store.new_run_id()
         wanted = spark.createDataFrame([(s["source"], s["table_suffix"]) for s in missing], "source string, table_suffix string")
         todo = hits.join(wanted, ["source", "table_suffix"], "left_semi")
         (
             todo.repartition("property_id", "source", "table_suffix")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("property_id", "source", "table_suffix")
-            .parquet(events_root)
+            .write.partitionBy("property_id", "source", "table_suffix")
+            .parquet(f"{root}/events/load={run_id}")
         )
-        store.write_text(spark, f"{ledger_root}/{store.new_run_id()}.json", json.dumps(missing))
-    stored_schema = S.T.StructType(
-        [f for f in S.EVENTS.fields if f.name not in ("property_id", "table_suffix")]
-        + [S.T.StructField("property_id", S.T.LongType()), S.T.StructField("source", S.T.StringType()), S.T.StructField("table_suffix", S.T.StringType())]
-    )
-    stored = spark.read.schema(stored_schema).parquet(events_root)
+        entries = [{**s, "load": run_id} for s in missing]
+        store.write_text(spark, f"{root}/_ledger/{run_id}.json", json.dumps(entries))
+    stored = read_loaded_events(spark, root)
     return stored.groupBy("property_id", "source", "table_suffix").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("event_name").isin(*S.TRACKED_NAMES)).alias("n_tracked"),

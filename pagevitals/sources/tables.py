@@ -22,7 +22,7 @@ import time
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,22 +156,48 @@ class VersionedTable:
 
 
 class ChangelogTable:
-    """Micro-batch outputs of a streaming query, read as the latest row per key."""
+    """Micro-batch outputs of a streaming query, read as the latest row per key.
+
+    Each batch writes its rows to a fresh attempt folder under its epoch and
+    then creates the epoch's commit marker.  A batch replayed after a restart
+    finds the marker and writes nothing, so every epoch counts exactly once
+    and no file is ever overwritten or deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @property
+    def markers(self) -> str:
+        return f"{self.root}/_committed"
+
     def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
-        """Write one batch's changed rows; a replayed batch overwrites its own folder."""
-        df.write.mode("overwrite").parquet(f"{self.root}/epoch={int(epoch_id):012d}")
+        """Write one batch's changed rows once; a replay of a committed epoch is skipped."""
+        epoch = f"{int(epoch_id):012d}"
+        if exists(self.spark, f"{self.markers}/{epoch}"):
+            return
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/epoch={epoch}/attempt={attempt}")
+        write_text(self.spark, f"{self.markers}/{epoch}", attempt)
+
+    def committed_paths(self) -> list[str]:
+        """Folders of the committed attempt of every epoch."""
+        paths = []
+        for epoch in list_names(self.spark, self.markers):
+            attempt = read_text(self.spark, f"{self.markers}/{epoch}").strip()
+            paths.append(f"{self.root}/epoch={epoch}/attempt={attempt}")
+        return paths
 
     def read_all(self, schema: T.StructType) -> DataFrame:
-        """Every written row with its epoch number."""
-        if not list_names(self.spark, self.root):
-            return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
+        """Every committed row with its epoch number."""
         full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-        return self.spark.read.schema(full).parquet(self.root)
+        paths = self.committed_paths()
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        with_attempt = T.StructType(full.fields + [T.StructField("attempt", T.StringType())])
+        rows = self.spark.read.schema(with_attempt).option("basePath", self.root).parquet(*paths)
+        return rows.select(*[f.name for f in full.fields])
 
     def latest(self, schema: T.StructType, key: list[str]) -> DataFrame:
         """The row of each key from the newest epoch that wrote it."""
@@ -179,9 +205,3 @@ class ChangelogTable:
         newest = rows.groupBy(*key).agg(F.max("epoch").alias("_top"))
         cond = [rows[k].eqNullSafe(newest[k]) for k in key] + [rows["epoch"] == newest["_top"]]
         return rows.join(newest, cond, "left_semi").select(*[f.name for f in schema.fields])
-
-
-def latest_by_epoch(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of the newest epoch per key, by a window (used on small batch inputs)."""
-    w = Window.partitionBy(*key).orderBy(F.col("epoch").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -31,7 +31,7 @@ from pagevitals.operators.percentiles import nearest_rank
 from pagevitals.operators.summary import summarize_groups
 from pagevitals.plans.audits import HIT_IDENTITY
 from pagevitals.sources.export import DAILY, INTRADAY, ExportTables, default_property_id, read_vital_thresholds
-from pagevitals.sources.tables import ChangelogTable, list_names
+from pagevitals.sources.tables import ChangelogTable
 
 HOUR = 3600
 QUARTER_HOUR = 900
@@ -189,39 +189,45 @@ def _alerting(windows: DataFrame) -> DataFrame:
     ).withColumn("poor_share", F.col("n_poor") / F.col("n_values"))
 
 
-def start_poor_vitals_alerts(hits: DataFrame, thresholds: DataFrame, windows_out: ChangelogTable, alerts_root: str, checkpoint: str) -> StreamingQuery:
+def start_poor_vitals_alerts(hits: DataFrame, thresholds: DataFrame, windows_out: ChangelogTable, alerts_out: ChangelogTable, checkpoint: str) -> StreamingQuery:
     """Count poor hits per 15-minute window and emit each alerting window once.
 
     The threshold table (one row per metric) joins the stream as a static
     side.  A window's first batch over the limits appends it to the alert
-    sink; windows already alerted are skipped by an anti-join on the sink.
+    sink; windows already alerted are skipped by an anti-join on the sink,
+    and a replayed batch writes nothing twice.
     """
     limits = thresholds.select("metric_name", "poor_above")
     rows = _metric_hits(hits).join(limits, "metric_name", "left")
     windows = rows.groupBy("property_id", "metric_name", _floor_time(F.col("ts"), QUARTER_HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_values"), F.count_if(F.col("value") > F.col("poor_above")).alias("n_poor")
     )
-    spark = hits.sparkSession
     key = ["property_id", "metric_name", "window_start"]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         windows_out.write_epoch(batch, epoch_id)
-        fresh = _alerting(batch)
-        emitted = [n for n in list_names(spark, alerts_root) if n.startswith("epoch=") and n != f"epoch={int(epoch_id):012d}"]
-        if emitted:
-            seen = spark.read.schema(T.StructType(WINDOW_SCHEMA.fields[:3])).parquet(*[f"{alerts_root}/{n}" for n in emitted]).select(*key)
-            fresh = fresh.join(seen, key, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{alerts_root}/epoch={int(epoch_id):012d}")
+        seen = alerts_out.read_all(ALERT_SCHEMA).where(F.col("epoch") < F.lit(int(epoch_id))).select(*key)
+        fresh = _alerting(batch).join(seen, key, "left_anti")
+        alerts_out.write_epoch(fresh.select(*ALERT_SCHEMA.fieldNames()), epoch_id)
 
     return _run(windows, checkpoint, sink)
 
 
+ALERT_SCHEMA = T.StructType(WINDOW_SCHEMA.fields + [T.StructField("poor_share", T.DoubleType())])
+
+
+def alerts_sent(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert the sink received, with the epoch that sent it."""
+    return ChangelogTable(spark, f"{root}/alerts").read_all(ALERT_SCHEMA)
+
+
 def streaming_poor_vitals_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Windows where poor measurements dominate, after all available hits were streamed."""
     root = root or new_run_folder(spark, "stream-alerts")
     windows_out = ChangelogTable(spark, f"{root}/windows")
     thresholds = read_vital_thresholds(spark, ExportTables(data_dir).path("vital_thresholds"))
-    query = start_poor_vitals_alerts(read_hit_stream(spark, *stream_paths(data_dir)), thresholds, windows_out, f"{root}/alerts", f"{root}/checkpoint")
+    alerts_out = ChangelogTable(spark, f"{root}/alerts")
+    query = start_poor_vitals_alerts(read_hit_stream(spark, *stream_paths(data_dir)), thresholds, windows_out, alerts_out, f"{root}/checkpoint")
     query.awaitTermination()
     latest = windows_out.latest(WINDOW_SCHEMA, ["property_id", "metric_name", "window_start"])
     return _alerting(latest).select("property_id", "metric_name", "window_start", "n_values", "n_poor", "poor_share")

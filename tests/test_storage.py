@@ -97,6 +97,20 @@ def test_ingest_reload_is_idempotent(spark, sf_small):
     assert len(ledgers) == 1
 
 
+def test_reloaded_shard_replaces_its_rows(spark, sf_small):
+    root = fresh_dir()
+    hits = ExportTables(sf_small).hits(spark)
+    storage.ingest_shards(spark, hits, root)
+    # The same shard arrives again with fewer rows: only its newest load counts.
+    shard = "20240305"
+    smaller = hits.where((F.col("table_suffix") != shard) | (F.col("event_timestamp") % 2 == 0))
+    got = {(r.source, r.table_suffix, r.property_id): r.n_rows for r in storage.ingest_shards(spark, smaller, root).collect()}
+    want = {(r.source, r.table_suffix, r.property_id): r["count"] for r in smaller.groupBy("source", "table_suffix", "property_id").count().collect()}
+    assert got == want
+    stored = storage.read_loaded_events(spark, root)
+    assert stored.count() == smaller.count()
+
+
 def test_dedupe_keeps_one_row_per_identity_preferring_daily(spark, sf_small):
     out = storage.dedupe_export_events(spark, sf_small, root=os.path.join(fresh_dir(), "d"))
     ids = ["property_id", "event_timestamp", "event_name", "user_pseudo_id", "event_params"]

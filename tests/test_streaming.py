@@ -78,3 +78,14 @@ def test_collapse_stream_restart_counts_each_file_once(spark, sf_small):
     got = out.latest(jobs.COLLAPSE_SCHEMA, ["property_id", "ga_session_id", "metric_id"])
     assert bag(got) == bag(core.collapse_metric_reports(spark, sf_small))
     assert os.path.isdir(f"{base}/ck/commits")
+
+
+def test_replayed_epoch_is_written_once(spark):
+    out = ChangelogTable(spark, tempfile.mkdtemp(prefix="pagevitals-log-"))
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    out.write_epoch(batch, 0)
+    out.write_epoch(batch, 0)
+    out.write_epoch(spark.createDataFrame([(1, "c")], "k long, v string"), 1)
+    schema = batch.schema
+    assert out.read_all(schema).count() == 3
+    assert sorted(map(tuple, out.latest(schema, ["k"]).collect())) == [(1, "c"), (2, "b")]
