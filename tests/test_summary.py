@@ -151,3 +151,17 @@ def test_name_filter_reaches_scan(spark, sf_mid):
     plan = core.web_vitals_summary(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "In(event_name" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_scans_read_every_shard_with_the_declared_schema(spark, sf_mid):
+    from pagevitals.schema import EVENTS
+    from tests.compare import duck
+
+    daily = core.scan_event_shards(spark, sf_mid)
+    both = core.scan_with_intraday(spark, sf_mid)
+    assert daily.schema == EVENTS
+    n_daily = int(duck("SELECT count(*) AS n FROM export_events", sf_mid)["n"][0])
+    n_intra = int(duck("SELECT count(*) AS n FROM intraday_events", sf_mid)["n"][0])
+    assert daily.count() == n_daily
+    assert both.count() == n_daily + n_intra
+    assert both.where(F.col("source") == "intraday").count() == n_intra
