@@ -231,3 +231,24 @@ def shard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     span = F.date_diff("last_day", "first_day") + 1
     return out.select("property_id", "source", "first_day", "last_day", "n_shards", (span - F.col("n_shards")).cast("long").alias("n_missing"))
+
+
+PLACEHOLDERS = ("(not set)", "(none)", "")
+
+
+def traffic_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard, hits whose acquisition fields are missing or placeholders.
+
+    The summary reports the smallest non-NULL medium, source and campaign of
+    a measurement, so shards that drop these fields (intraday shards often do)
+    shift the channel columns; placeholders such as `(not set)` are counted
+    apart from NULLs.
+    """
+    hits = ExportTables(data_dir).hits(spark)
+    fields = ("medium", "source", "name")
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for f in fields:
+        c = F.col(f"traffic_source.{f}")
+        aggs.append(F.count_if(c.isNull()).alias(f"n_null_{f}"))
+        aggs.append(F.count_if(F.trim(c).isin(*PLACEHOLDERS)).alias(f"n_placeholder_{f}"))
+    return hits.groupBy("property_id", "source", "table_suffix").agg(*aggs)

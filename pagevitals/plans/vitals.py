@@ -330,6 +330,21 @@ def vitals_by_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_rank(rows, ["property_id", "metric_name", "lag_days"], "value")
 
 
+def metric_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, day and metric, the share of measured sessions that reported the metric.
+
+    A session counts on a day when it has any summary row that day; a drop in
+    one metric's share points at an instrumentation gap (a browser or page
+    template that stopped sending it) rather than at faster pages.
+    """
+    rows = summary_rows(spark, data_dir)
+    keys = ["property_id", "event_day"]
+    sessions = rows.groupBy(*keys).agg(F.count_distinct("ga_session_id").alias("n_sessions"))
+    per_metric = rows.groupBy(*keys, "metric_name").agg(F.count_distinct("ga_session_id").alias("n_reporting"))
+    out = per_metric.join(sessions, keys)
+    return out.select(*keys, "metric_name", "n_reporting", "n_sessions", (F.col("n_reporting") / F.col("n_sessions")).alias("share"))
+
+
 def sampled_sessions_summary(spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.1) -> DataFrame:
     """A reproducible sample of about a tenth of sessions, each kept whole.
 

@@ -28,6 +28,8 @@ QUERIES = {
     "local_vs_utc_day_audit": audits.local_vs_utc_day_audit,
     "duplicate_transactions": audits.duplicate_transactions,
     "shard_freshness": audits.shard_freshness,
+    "traffic_field_coverage": audits.traffic_field_coverage,
+    "metric_coverage_daily": vitals.metric_coverage_daily,
     "session_facts": behaviour.session_facts,
     "user_facts": behaviour.user_facts,
     "daily_active_users": behaviour.daily_active_users,
