@@ -317,6 +317,19 @@ def validate_hits(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     return stored.select("source", "table_suffix", "property_id", "event_timestamp", "event_name", "user_pseudo_id", "rule")
 
 
+CLEAN_STORED = S.T.StructType(S.EVENTS.fields + [S.T.StructField("source", S.T.StringType())])
+
+
+def read_clean_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The hits of a validation run that failed no rule, with their source."""
+    return spark.read.schema(CLEAN_STORED).parquet(f"{root}/clean")
+
+
+def refresh_from_clean(spark: SparkSession, validated_root: str, property_id: str | int, table_root: str) -> DataFrame:
+    """Rebuild a property's stored summary from the clean output of a validation run."""
+    return refresh_summary(spark, read_clean_hits(spark, validated_root), property_id, table_root)
+
+
 def validate_export_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check every raw hit against the summary's rules and set failing ones aside."""
     return validate_hits(spark, ExportTables(data_dir).hits(spark), root or new_run_folder(spark, "validated"))

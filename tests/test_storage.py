@@ -118,3 +118,18 @@ def test_dedupe_keeps_one_row_per_identity_preferring_daily(spark, sf_small):
     assert out.count() == hits.select(*ids).distinct().count()
     daily_ids = ExportTables(sf_small).daily(spark).select(*ids).distinct()
     assert out.where(F.col("source") == "daily").count() == daily_ids.count()
+
+
+def test_validation_splits_input_and_feeds_the_summary(spark, sf_small):
+    root = os.path.join(fresh_dir(), "v")
+    hits = ExportTables(sf_small).hits(spark)
+    rules = storage.validate_hits(spark, hits, root)
+    quarantined_rows = spark.read.parquet(f"{root}/quarantine").drop("rule").distinct().count()
+    clean = storage.read_clean_hits(spark, root)
+    failing = storage.validation_rules(hits).where(F.size("rules") > 0).count()
+    assert clean.count() + failing == hits.count()
+    assert rules.count() >= failing and quarantined_rows <= failing
+    stored = storage.refresh_from_clean(spark, root, 318406275, fresh_dir())
+    assert stored.count() > 0
+    # Clean input has no tracked row without a usable session or with a repeated key.
+    assert storage.validation_rules(clean).where(F.size("rules") > 0).count() == 0
