@@ -133,3 +133,12 @@ def test_validation_splits_input_and_feeds_the_summary(spark, sf_small):
     assert stored.count() > 0
     # Clean input has no tracked row without a usable session or with a repeated key.
     assert storage.validation_rules(clean).where(F.size("rules") > 0).count() == 0
+
+
+def test_site_without_tracked_events_gets_an_empty_table(spark, sf_small):
+    hits = ExportTables(sf_small).hits(spark).where(F.col("property_id") != 402117730)
+    root = fresh_dir()
+    got = storage.refresh_summary(spark, hits, 402117730, root)
+    assert got.count() == 0
+    assert got.schema.simpleString() == STORED_SUMMARY.simpleString()
+    assert storage.summary_table(spark, root).manifest()["partitions"] == {}

@@ -165,3 +165,24 @@ def test_scans_read_every_shard_with_the_declared_schema(spark, sf_mid):
     assert daily.count() == n_daily
     assert both.count() == n_daily + n_intra
     assert both.where(F.col("source") == "intraday").count() == n_intra
+
+
+def test_sampled_sessions_are_whole_reproducible_and_about_a_tenth(spark, sf_mid):
+    import math
+
+    from pagevitals.plans import vitals
+
+    summary = vitals.summary_rows(spark, sf_mid)
+    sample = vitals.sampled_sessions_summary(spark, sf_mid, seed=7)
+    key = ["property_id", "ga_session_id", "metric_id"]
+    assert sample.join(summary, [summary[k].eqNullSafe(sample[k]) for k in key], "left_anti").count() == 0
+    chosen = sample.select("property_id", "ga_session_id").distinct()
+    whole = summary.join(chosen, ["property_id", "ga_session_id"], "left_semi")
+    assert whole.count() == sample.count()
+    n_sessions = summary.select("property_id", "ga_session_id").distinct().count()
+    k = chosen.count()
+    assert abs(k - 0.1 * n_sessions) <= 4 * math.sqrt(0.09 * n_sessions) + 1
+    again = vitals.sampled_sessions_summary(spark, sf_mid, seed=7)
+    assert sorted(map(tuple, again.select("property_id", "ga_session_id", "metric_id").collect()), key=repr) == sorted(
+        map(tuple, sample.select("property_id", "ga_session_id", "metric_id").collect()), key=repr
+    )
