@@ -108,6 +108,19 @@ def param_entries(params: Column | str, keys: tuple[str, ...] = SUMMARY_PARAM_KE
     ).otherwise(entries)
 
 
+def flagged_param_entries(params: Column | str, keys: tuple[str, ...] = SUMMARY_PARAM_KEYS) -> tuple[Column, Column]:
+    """Like `param_entries`, but a row repeating one of `keys` is flagged instead of failing.
+
+    Returns (map, repeated).  A flagged row gets an empty map, so its values
+    are NULL; callers decide what a flagged row means for its batch.
+    """
+    wanted = F.filter(_col(params), lambda e: e["key"].isin(*keys))
+    wanted_keys = F.transform(wanted, lambda e: e["key"])
+    repeated = F.coalesce(F.size(F.array_distinct(wanted_keys)) < F.size(wanted_keys), F.lit(False))
+    usable = F.when(repeated, F.filter(wanted, lambda e: F.lit(False))).otherwise(wanted)
+    return F.map_from_entries(usable), repeated
+
+
 def param_value(entries: Column, key: str) -> Column:
     """Value struct of `key` in a map from `param_entries`, NULL when absent."""
     return F.try_element_at(entries, F.lit(key))

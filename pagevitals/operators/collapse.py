@@ -17,7 +17,7 @@ from pagevitals.functions import columns as C
 MEASUREMENT_KEY = ("property_id", "ga_session_id", "metric_id")
 
 
-def collapse_reports(extracted: DataFrame, with_shards: bool = False) -> DataFrame:
+def collapse_reports(extracted: DataFrame, with_shards: bool = False, flags: tuple[str, ...] = ()) -> DataFrame:
     """One row per (property_id, ga_session_id, metric_id) of extracted hits.
 
     Rows without a session id are dropped before the shuffle; NULL metric ids
@@ -27,10 +27,16 @@ def collapse_reports(extracted: DataFrame, with_shards: bool = False) -> DataFra
     largest value need not be the latest report's.  `with_shards` adds the
     set of shards (table suffixes) the group's reports came from; a
     measurement's reports span at most the few days its page stayed open.
+    `flags` names boolean columns to carry as "any row of the group"; rows
+    with a flag set are kept even without a session id, so the flag survives.
     """
     extra = [F.collect_set("table_suffix").alias("shards")] if with_shards else []
+    extra += [F.bool_or(f).alias(f) for f in flags]
+    keep = F.col("ga_session_id").isNotNull()
+    for f in flags:
+        keep = keep | F.col(f)
     return (
-        extracted.where(F.col("ga_session_id").isNotNull())
+        extracted.where(keep)
         .withColumn("page_path", C.page_path("page_location"))
         .groupBy(*MEASUREMENT_KEY)
         .agg(

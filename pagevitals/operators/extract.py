@@ -35,7 +35,9 @@ EXTRACTED_COLUMNS = (
 )
 
 
-def extract_event_params(hits: DataFrame, names: tuple[str, ...] | None = TRACKED_NAMES, keep: tuple[str, ...] = ()) -> DataFrame:
+def extract_event_params(
+    hits: DataFrame, names: tuple[str, ...] | None = TRACKED_NAMES, keep: tuple[str, ...] = (), strict: bool = True
+) -> DataFrame:
     """One typed row per hit whose `event_name` is exactly one of `names`.
 
     Repeated hits stay repeated.  A parameter whose key is absent is NULL; a row
@@ -58,11 +60,17 @@ def extract_event_params(hits: DataFrame, names: tuple[str, ...] | None = TRACKE
         F.col("traffic_source.name").alias("traffic_name"),
         F.col("traffic_source.source").alias("traffic_source"),
         F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
-        C.param_entries("event_params").alias("_params"),
+        *(
+            [C.param_entries("event_params").alias("_params")]
+            if strict
+            else [c.alias(n) for c, n in zip(C.flagged_param_entries("event_params"), ("_params", "repeated_key"))]
+        ),
     )
     p = F.col("_params")
+    flag = [] if strict else ["repeated_key"]
     return staged.select(
         *keep,
+        *flag,
         "property_id",
         "table_suffix",
         "event_name",

@@ -53,7 +53,7 @@ def session_index(hits: DataFrame) -> DataFrame:
 
 def index_of_groups(groups: DataFrame) -> DataFrame:
     """The shard session index, from groups collapsed with their shard sets."""
-    return groups.select(F.explode("shards").alias("table_suffix"), "ga_session_id").distinct()
+    return groups.select("property_id", F.explode("shards").alias("table_suffix"), "ga_session_id").distinct()
 
 
 def refresh_summary(spark: SparkSession, hits: DataFrame, property_id: str | int, root: str) -> DataFrame:
@@ -84,30 +84,59 @@ def refresh_web_vitals_summary(spark: SparkSession, data_dir: str, property_id:
 
 
 def refresh_all_properties(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh the stored summary of every tracked site, each in its own table.
-
-    Sites are refreshed one job each, so a failure on one leaves the others
-    refreshed; the error is raised after all have been tried.
+    """Refresh the stored summary of every tracked site in one pass, each in its own table.
+
+    All sites are computed from one scan.  A site whose hits repeat a summary
+    key fails alone: its rows are flagged instead of failing the job, its
+    table keeps its previous version, and the error is raised after every
+    other site is committed.  Good sites are written by one job partitioned
+    by site and day; each site's table then commits a manifest pointing at
+    its own partitions.  Sites without tracked hits get an empty table.
     """
     tables = ExportTables(data_dir)
     root = root or new_run_folder(spark, "summaries")
-    hits = tables.hits(spark)
-    ids = [int(r["property_id"]) for r in tables.sites(spark).select("property_id").distinct().orderBy("property_id").collect()]
-    results, failures = [], []
+    sites = tables.sites(spark)
+    ids = [int(r["property_id"]) for r in sites.select("property_id").distinct().orderBy("property_id").collect()]
+    hits = tables.hits(spark).join(sites.select("property_id"), "property_id", "left_semi")
+    extracted = extract_event_params(hits, strict=False)
+    groups = collapse_reports(extracted, with_shards=True, flags=("repeated_key",)).persist(StorageLevel.MEMORY_AND_DISK)
+    failed = sorted(int(r["property_id"]) for r in groups.where("repeated_key").select("property_id").distinct().collect())
+    good = groups.where(F.col("ga_session_id").isNotNull() & ~F.col("property_id").isin(*failed))
+    rows = with_event_day(summarize_groups(good))
+    run_id = store.new_run_id()
+    data_root, index_root = f"{root}/_runs/{run_id}/summary", f"{root}/_runs/{run_id}/session_index"
+    ordered = rows.repartitionByRange("property_id", "event_day", *CLUSTER).sortWithinPartitions("property_id", "event_day", *CLUSTER)
+    ordered.write.partitionBy("property_id", "event_day").parquet(data_root)
+    index_of_groups(good).write.partitionBy("property_id").parquet(index_root)
+    prints: dict[int, list[dict]] = {}
+    for entry in shard_fingerprints(hits.withColumn("source", F.concat_ws("|", F.col("property_id").cast("string"), "source"))):
+        pid_text, source = entry["source"].split("|", 1)
+        prints.setdefault(int(pid_text), []).append({**entry, "source": source})
     for pid in ids:
-        try:
-            got = refresh_summary(spark, hits, pid, f"{root}/analytics_{pid}")
-            results.append(got.select(F.lit(pid).cast("long").alias("property_id"), "*"))
-        except Exception as exc:
-            failures.append((pid, exc))
-    if failures:
-        raise RuntimeError(f"refresh failed for properties {[p for p, _ in failures]}") from failures[0][1]
-    if not results:
-        return spark.createDataFrame([], S.T.StructType([S.T.StructField("property_id", S.T.LongType())] + S.STORED_SUMMARY.fields))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        if pid in failed:
+            continue
+        folder = f"{data_root}/property_id={pid}"
+        days = {n.split("=", 1)[1]: f"{folder}/{n}" for n in store.list_names(spark, folder) if n.startswith("event_day=")}
+        summary_table(spark, f"{root}/analytics_{pid}").commit_external(
+            days,
+            data_root,
+            [["property_id", "long"]],
+            {"property_id": pid, "shards": prints.get(pid, []), "session_index": f"{index_root}/property_id={pid}"},
+        )
+    groups.unpersist()
+    if failed:
+        raise RuntimeError(f"refresh failed for properties {failed}: a parameter list repeats a summary key")
+    stored_schema = S.T.StructType(
+        [f for f in S.STORED_SUMMARY.fields if f.name != "event_day"]
+        + [S.T.StructField("property_id", S.T.LongType()), S.T.StructField("event_day", S.T.DateType())]
+    )
+    out = spark.read.schema(stored_schema).option("basePath", data_root).parquet(data_root) if days_written(spark, data_root) else spark.createDataFrame([], stored_schema)
+    return out.select("property_id", *[f.name for f in S.STORED_SUMMARY.fields])
+
+
+def days_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned write produced any partition folder."""
+    return any("=" in n for n in store.list_names(spark, folder))
 
 
 def read_dashboard_slice(

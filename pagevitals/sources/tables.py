@@ -76,6 +76,10 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# Types a folder level between a table's base and its day folders may have.
+LEVEL_TYPES = {"string": T.StringType(), "long": T.LongType()}
+
+
 class VersionedTable:
     """A day-partitioned table replaced whole or per day, never in place."""
 
@@ -98,8 +102,20 @@ class VersionedTable:
             return None
         return json.loads(read_text(self.spark, f"{self.commits}/{names[-1]}"))
 
-    def _commit(self, run_id: str, partitions: dict[str, str], extra: dict) -> dict:
-        body = {"run": run_id, "partitions": partitions, **extra}
+    def _own_layout(self) -> dict:
+        return {"base": self.root, "partition_columns": [["v", "string"]]}
+
+    @staticmethod
+    def _layouts(manifest: dict | None) -> list[dict]:
+        """Folder layouts (base folder and levels above the day) of a manifest's partitions."""
+        return list((manifest or {}).get("layouts", []))
+
+    def _commit(self, run_id: str, partitions: dict[str, str], extra: dict, layouts: list[dict] | None = None) -> dict:
+        live = []
+        for layout in (layouts or []) + [self._own_layout()]:
+            if layout not in live and any(p.startswith(layout["base"] + "/") for p in partitions.values()):
+                live.append(layout)
+        body = {"run": run_id, "partitions": partitions, "layouts": live, **extra}
         write_text(self.spark, f"{self.commits}/{run_id}.json", json.dumps(body, sort_keys=True))
         return body
 
@@ -136,23 +152,44 @@ class VersionedTable:
         written = self._write_days(df.select(*cols), run_id, tuple(cluster_by))
         partitions = {d: p for d, p in current["partitions"].items() if d not in set(days)}
         partitions.update(written)
-        return self._commit(run_id, partitions, extra or {})
+        return self._commit(run_id, partitions, extra or {}, self._layouts(current))
+
+    def commit_external(self, partitions: dict[str, str], base: str, partition_columns: list[list[str]], extra: dict | None = None) -> dict:
+        """Commit day partitions written elsewhere (under `base`) as this table's new version.
+
+        `partition_columns` lists the (name, type) of the folder levels between
+        `base` and the day folders, so readers can discover them and drop them.
+        """
+        layout = {"base": base.rstrip("/"), "partition_columns": partition_columns}
+        return self._commit(new_run_id(), partitions, extra or {}, [layout])
 
     # Reading -------------------------------------------------------------
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The committed table, optionally only some day partitions (others are not read)."""
+        """The committed table, optionally only some day partitions (others are not read).
+
+        Partitions written by different runs may sit under different base
+        folders; each group is read with its own base and the groups are
+        unioned (there are at most as many groups as runs with live days).
+        """
         m = self.manifest()
         if m is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         wanted = m["partitions"] if days is None else {d: p for d, p in m["partitions"].items() if d in set(days)}
-        if not wanted:
-            return self.spark.createDataFrame([], self.schema)
-        data_fields = [f for f in self.schema.fields if f.name != self.partition_column]
-        part_field = [f for f in self.schema.fields if f.name == self.partition_column]
-        read_schema = T.StructType(data_fields + [T.StructField("v", T.StringType())] + part_field)
-        df = self.spark.read.schema(read_schema).option("basePath", self.root).parquet(*sorted(wanted.values()))
-        return df.select(*[f.name for f in self.schema.fields])
+        names = [f.name for f in self.schema.fields]
+        out = None
+        for layout in self._layouts(m):
+            paths = sorted(p for p in wanted.values() if p.startswith(layout["base"] + "/"))
+            if not paths:
+                continue
+            levels = [T.StructField(n, LEVEL_TYPES[k]) for n, k in layout["partition_columns"]]
+            level_names = {lv.name for lv in levels}
+            data_fields = [f for f in self.schema.fields if f.name != self.partition_column and f.name not in level_names]
+            part_field = [f for f in self.schema.fields if f.name == self.partition_column]
+            read_schema = T.StructType(data_fields + levels + part_field)
+            part = self.spark.read.schema(read_schema).option("basePath", layout["base"]).parquet(*paths).select(*names)
+            out = part if out is None else out.unionByName(part)
+        return out if out is not None else self.spark.createDataFrame([], self.schema)
 
 
 class ChangelogTable:

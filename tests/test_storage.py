@@ -142,3 +142,48 @@ def test_site_without_tracked_events_gets_an_empty_table(spark, sf_small):
     assert got.count() == 0
     assert got.schema.simpleString() == STORED_SUMMARY.simpleString()
     assert storage.summary_table(spark, root).manifest()["partitions"] == {}
+
+
+def export_copy(spark, sf_dir, extra_daily_rows=()):
+    """A copy of the export tables in a temporary folder, optionally with extra daily hits."""
+    from pagevitals.schema import EVENTS
+
+    folder = fresh_dir()
+    tables = ExportTables(sf_dir)
+    daily = tables.daily(spark)
+    if extra_daily_rows:
+        daily = daily.unionByName(spark.createDataFrame(list(extra_daily_rows), EVENTS))
+    daily.write.parquet(f"{folder}/export_events.parquet")
+    tables.intraday(spark).write.parquet(f"{folder}/intraday_events.parquet")
+    tables.sites(spark).write.parquet(f"{folder}/site_properties.parquet")
+    tables.thresholds(spark).write.parquet(f"{folder}/vital_thresholds.parquet")
+    return folder
+
+
+def test_all_sites_in_one_pass_match_single_site_refreshes(spark, sf_small):
+    root = fresh_dir()
+    everything = storage.refresh_all_properties(spark, sf_small, root=root)
+    hits = ExportTables(sf_small).hits(spark)
+    for pid in (318406275, 318406291, 402117730):
+        own = storage.summary_table(spark, f"{root}/analytics_{pid}").read()
+        assert bag(own) == bag(storage.refresh_summary(spark, hits, pid, fresh_dir()))
+        assert bag(everything.where(F.col("property_id") == pid).drop("property_id")) == bag(own)
+    # A table committed by the one-pass job can be refreshed incrementally.
+    got = storage.incremental_refresh(spark, hits, 318406275, f"{root}/analytics_318406275", ["20240301"])
+    assert bag(got) == bag(storage.refresh_summary(spark, hits, 318406275, fresh_dir()))
+
+
+def test_one_failing_site_leaves_the_others_refreshed(spark, sf_small):
+    from tests.events_builder import hit, param
+
+    # A made-up hit whose parameter list repeats metric_id, for one site only.
+    bad = hit(0, "LCP", [param("ga_session_id", int_=1), param("metric_id", string="a"), param("metric_id", string="b")], property_id=402117730)
+    data = export_copy(spark, sf_small, [bad])
+    root = fresh_dir()
+    with pytest.raises(RuntimeError, match="402117730"):
+        storage.refresh_all_properties(spark, data, root=root)
+    hits = ExportTables(sf_small).hits(spark)
+    for pid in (318406275, 318406291):
+        own = storage.summary_table(spark, f"{root}/analytics_{pid}").read()
+        assert bag(own) == bag(storage.refresh_summary(spark, hits, pid, fresh_dir()))
+    assert storage.summary_table(spark, f"{root}/analytics_402117730").manifest() is None
