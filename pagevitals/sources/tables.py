@@ -218,23 +218,60 @@ class ChangelogTable:
         df.write.parquet(f"{self.root}/epoch={epoch}/attempt={attempt}")
         write_text(self.spark, f"{self.markers}/{epoch}", attempt)
 
-    def committed_paths(self) -> list[str]:
-        """Folders of the committed attempt of every epoch."""
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/_bases"
+
+    def _base(self) -> tuple[int, str] | None:
+        """The newest compacted base: (last epoch it covers, its folder)."""
+        names = list_names(self.spark, self.bases)
+        if not names:
+            return None
+        folder = read_text(self.spark, f"{self.bases}/{names[-1]}").strip()
+        return int(names[-1]), folder
+
+    def committed_paths(self, after: int = -1) -> list[str]:
+        """Folders of the committed attempt of every epoch after `after`."""
         paths = []
         for epoch in list_names(self.spark, self.markers):
+            if int(epoch) <= after:
+                continue
             attempt = read_text(self.spark, f"{self.markers}/{epoch}").strip()
             paths.append(f"{self.root}/epoch={epoch}/attempt={attempt}")
         return paths
 
     def read_all(self, schema: T.StructType) -> DataFrame:
-        """Every committed row with its epoch number."""
+        """Every live row with its epoch: the newest compacted base, then later epochs."""
         full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-        paths = self.committed_paths()
-        if not paths:
+        base = self._base()
+        upto = -1 if base is None else base[0]
+        paths = self.committed_paths(after=upto)
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(full).parquet(base[1]))
+        if paths:
+            with_attempt = T.StructType(full.fields + [T.StructField("attempt", T.StringType())])
+            rows = self.spark.read.schema(with_attempt).option("basePath", self.root).parquet(*paths)
+            parts.append(rows.select(*[f.name for f in full.fields]))
+        if not parts:
             return self.spark.createDataFrame([], full)
-        with_attempt = T.StructType(full.fields + [T.StructField("attempt", T.StringType())])
-        rows = self.spark.read.schema(with_attempt).option("basePath", self.root).parquet(*paths)
-        return rows.select(*[f.name for f in full.fields])
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def compact(self, schema: T.StructType, key: list[str], upto_epoch: int) -> None:
+        """Write the newest row per key up to `upto_epoch` as a new base, then commit it.
+
+        Readers then skip every epoch the base covers, so reading stays
+        proportional to the live keys plus recent epochs.  Nothing is deleted.
+        """
+        rows = self.read_all(schema).where(F.col("epoch") <= F.lit(int(upto_epoch)))
+        newest = rows.groupBy(*key).agg(F.max("epoch").alias("_top"))
+        cond = [rows[k].eqNullSafe(newest[k]) for k in key] + [rows["epoch"] == newest["_top"]]
+        folder = f"{self.root}/base={int(upto_epoch):012d}-{uuid.uuid4().hex[:8]}"
+        rows.join(newest, cond, "left_semi").write.parquet(folder)
+        write_text(self.spark, f"{self.bases}/{int(upto_epoch):012d}", folder)
 
     def latest(self, schema: T.StructType, key: list[str]) -> DataFrame:
         """The row of each key from the newest epoch that wrote it."""

@@ -315,13 +315,20 @@ def streaming_dedupe_hits(spark: SparkSession, data_dir: str, root: str | None =
 SUMMARY_KEY = ["ga_session_id", "metric_id"]
 
 
-def start_summary_refresh(hits: DataFrame, property_id: int, groups_out: ChangelogTable, summary_out: ChangelogTable, checkpoint: str) -> StreamingQuery:
+COMPACT_EVERY = 20
+
+
+def start_summary_refresh(
+    hits: DataFrame, property_id: int, groups_out: ChangelogTable, summary_out: ChangelogTable, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep one property's summary current as hits stream in.
 
     The stream maintains measurement groups; each batch then relabels only the
     sessions it touched, from those sessions' current groups, and rewrites
     their summary rows.  A late first_visit or engagement flag therefore
-    relabels the whole session, and a row can move to another day.
+    relabels the whole session, and a row can move to another day.  Every
+    `compact_every` epochs the group changelog is compacted, so a batch reads
+    the live groups plus recent epochs rather than the whole history.
     """
     scoped = hits.where(F.col("property_id") == F.lit(property_id))
     group_key = ["property_id", "ga_session_id", "metric_id"]
@@ -331,6 +338,8 @@ def start_summary_refresh(hits: DataFrame, property_id: int, groups_out: Changel
         touched = batch.select("property_id", "ga_session_id").distinct()
         current = groups_out.latest(GROUP_SCHEMA, group_key).join(touched, ["property_id", "ga_session_id"], "left_semi")
         summary_out.write_epoch(summarize_groups(current).select(*S.SUMMARY_COLUMNS), epoch_id)
+        if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+            groups_out.compact(GROUP_SCHEMA, group_key, epoch_id)
 
     return _run(collapse_stream(scoped).select(*GROUP_SCHEMA.fieldNames()), checkpoint, sink)
 

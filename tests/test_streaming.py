@@ -89,3 +89,27 @@ def test_replayed_epoch_is_written_once(spark):
     schema = batch.schema
     assert out.read_all(schema).count() == 3
     assert sorted(map(tuple, out.latest(schema, ["k"]).collect())) == [(1, "c"), (2, "b")]
+
+
+def test_compaction_keeps_the_latest_rows(spark):
+    out = ChangelogTable(spark, tempfile.mkdtemp(prefix="pagevitals-log-"))
+    schema = spark.createDataFrame([], "k long, v string").schema
+    out.write_epoch(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    out.write_epoch(spark.createDataFrame([(1, "c")], schema), 1)
+    out.compact(schema, ["k"], 1)
+    out.write_epoch(spark.createDataFrame([(2, "d"), (3, "e")], schema), 2)
+    assert out.read_all(schema).count() == 4
+    assert sorted(map(tuple, out.latest(schema, ["k"]).collect())) == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_summary_stream_with_frequent_compaction(spark, sf_small):
+    base, daily, intraday, waves, intra = staged_folders(spark, sf_small)
+    pid = 318406275
+    groups, summary = ChangelogTable(spark, f"{base}/groups"), ChangelogTable(spark, f"{base}/summary")
+    intra.coalesce(1).write.parquet(intraday)
+    for i, wave in enumerate(waves):
+        wave.coalesce(1).write.parquet(f"{daily}/wave={i}")
+        stream = jobs.read_hit_stream(spark, f"{daily}/*", intraday)
+        jobs.start_summary_refresh(stream, pid, groups, summary, f"{base}/checkpoint", compact_every=1).awaitTermination()
+    got = summary.latest(SUMMARY, ["ga_session_id", "metric_id"])
+    assert bag(got) == bag(core.web_vitals_summary(spark, sf_small))
