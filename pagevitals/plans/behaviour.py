@@ -121,14 +121,19 @@ def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions rebuilt per browser by a 30-minute inactivity gap.
+    """Sessions rebuilt per browser by a 30-minute inactivity gap."""
+    return sessionize_hits(ExportTables(data_dir).hits(spark))
+
+
+def sessionize_hits(hits: DataFrame) -> DataFrame:
+    """Sessions of each browser's hits, cut where a hit follows the previous by over 30 minutes.
 
     A browser's timeline is cut into hour buckets so no single window task
     holds a whole busy browser: gaps are found within each bucket, then bucket
     summaries (one row per browser-hour) stitch pieces across bucket edges into
     numbered sessions.
     """
-    hits = ExportTables(data_dir).hits(spark).where(F.col("user_pseudo_id").isNotNull())
+    hits = hits.where(F.col("user_pseudo_id").isNotNull())
     rows = hits.select(
         "property_id",
         "user_pseudo_id",
