@@ -334,14 +334,15 @@ def validation_rules(hits: DataFrame) -> DataFrame:
 def validate_hits(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     """Split hits into a quarantine (failing rows whole, with their rule) and clean input.
 
-    Both are written in one pass over a persisted, rule-tagged input; returns
-    one row per failed rule per input row, read back from the quarantine.
+    The two outputs are written by two scans of the input rather than by
+    caching it: the rules are cheap to recompute, while caching would copy the
+    whole raw table onto executor disks.  Returns one row per failed rule per
+    input row, read back from the quarantine.
     """
-    tagged = validation_rules(hits).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = validation_rules(hits)
     quarantine = tagged.where(F.size("rules") > 0).select("*", F.explode("rules").alias("rule")).drop("rules")
     quarantine.write.partitionBy("source").parquet(f"{root}/quarantine")
     tagged.where(F.size("rules") == 0).drop("rules").write.partitionBy("source").parquet(f"{root}/clean")
-    tagged.unpersist()
     stored = spark.read.parquet(f"{root}/quarantine")
     return stored.select("source", "table_suffix", "property_id", "event_timestamp", "event_name", "user_pseudo_id", "rule")
 
