@@ -187,7 +187,12 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
     if not changed:
         return table.read()
 
-    old_index = spark.read.parquet(manifest["session_index"])
+    index_schema = "table_suffix string, ga_session_id long"
+    old_index = (
+        spark.read.schema(index_schema).parquet(manifest["session_index"])
+        if store.exists(spark, manifest["session_index"])
+        else spark.createDataFrame([], index_schema)
+    )
     new_index = session_index(scoped)
     touched = (
         old_index.where(F.col("table_suffix").isin(*changed))

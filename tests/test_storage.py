@@ -187,3 +187,12 @@ def test_one_failing_site_leaves_the_others_refreshed(spark, sf_small):
         own = storage.summary_table(spark, f"{root}/analytics_{pid}").read()
         assert bag(own) == bag(storage.refresh_summary(spark, hits, pid, fresh_dir()))
     assert storage.summary_table(spark, f"{root}/analytics_402117730").manifest() is None
+
+
+def test_incremental_refresh_of_a_site_that_had_no_hits(spark, sf_small):
+    hits = ExportTables(sf_small).hits(spark)
+    pid = 402117730
+    root = fresh_dir()
+    storage.refresh_summary(spark, hits.where(F.col("property_id") != pid), pid, root)
+    got = storage.incremental_refresh(spark, hits, pid, root)
+    assert bag(got) == bag(storage.refresh_summary(spark, hits, pid, fresh_dir()))
