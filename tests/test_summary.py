@@ -186,3 +186,24 @@ def test_sampled_sessions_are_whole_reproducible_and_about_a_tenth(spark, sf_mid
     assert sorted(map(tuple, again.select("property_id", "ga_session_id", "metric_id").collect()), key=repr) == sorted(
         map(tuple, sample.select("property_id", "ga_session_id", "metric_id").collect()), key=repr
     )
+
+
+def executed_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scan_reads_only_the_nested_fields_used(spark, sf_mid):
+    plan = core.web_vitals_summary(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert read_schemas
+    for line in read_schemas:
+        for unused in ("browser", "language", "city", "transaction_id", "platform", "user_first_touch_timestamp"):
+            assert unused not in line, unused
+
+
+def test_raw_hits_are_shuffled_once_on_the_measurement_key(spark, sf_mid):
+    plan = executed_plan(core.collapse_metric_reports(spark, sf_mid))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "metric_id" in exchanges[0]
+    assert "partial_" in plan
