@@ -113,3 +113,18 @@ def test_summary_stream_with_frequent_compaction(spark, sf_small):
         jobs.start_summary_refresh(stream, pid, groups, summary, f"{base}/checkpoint", compact_every=1).awaitTermination()
     got = summary.latest(SUMMARY, ["ga_session_id", "metric_id"])
     assert bag(got) == bag(core.web_vitals_summary(spark, sf_small))
+
+
+def test_dedupe_stream_remembers_identities_across_restarts(spark, sf_small):
+    base, daily, intraday, waves, intra = staged_folders(spark, sf_small)
+    intra.coalesce(1).write.parquet(intraday)
+    out, checkpoint = f"{base}/hits", f"{base}/ck"
+    for i, wave in enumerate(waves):
+        wave.coalesce(1).write.parquet(f"{daily}/wave={i}")
+        # The second wave repeats the first one's rows: seen identities must be skipped.
+        if i == 1:
+            waves[0].coalesce(1).write.parquet(f"{daily}/again")
+        jobs.start_dedupe_hits(jobs.read_hit_stream(spark, f"{daily}/*", intraday), out, checkpoint).awaitTermination()
+    got = spark.read.schema(jobs.DEDUPED_SCHEMA).parquet(out)
+    ids = ["property_id", "event_timestamp", "event_name", "user_pseudo_id", "event_params"]
+    assert got.count() == ExportTables(sf_small).hits(spark).select(*ids).distinct().count()
