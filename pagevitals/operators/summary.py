@@ -51,16 +51,27 @@ def summarize_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Persist `df` and compute it once, now.
+
+    Without the eager pass, query stages that start together (both sides of a
+    join over the same persisted input) can each compute the input before
+    the cache is filled.  Lost blocks are recomputed from lineage.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def summarize_hits(hits: DataFrame) -> DataFrame:
     """Summary rows of every property in `hits`, keyed by property_id first.
 
-    The collapsed groups feed both the labels and the metric rows; persisting
-    them makes the two branches share one scan and one shuffle of the input
-    instead of reading the parameter lists twice.  A lost executor's blocks
-    are recomputed from lineage.
+    The collapsed groups feed both the labels and the metric rows; they are
+    computed once and cached, so the two branches share one scan and one
+    shuffle of the input instead of reading the parameter lists twice.  This
+    runs one job when called; the returned rows are lazy.
     """
-    groups = collapse_reports(extract_event_params(hits)).persist(StorageLevel.MEMORY_AND_DISK)
-    return summarize_groups(groups)
+    return summarize_groups(materialize(collapse_reports(extract_event_params(hits))))
 
 
 def property_summary(hits: DataFrame, property_id: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
-from pagevitals.operators.summary import summarize_groups, with_event_day
+from pagevitals.operators.summary import materialize, summarize_groups, with_event_day
 from pagevitals.sources import tables as store
 from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
 from pagevitals.plans.audits import HIT_IDENTITY
@@ -201,7 +201,8 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
         .distinct()
     )
     extracted = extract_event_params(scoped).join(touched, "ga_session_id", "left_semi")
-    fresh = with_event_day(summarize_groups(collapse_reports(extracted)).select(*S.SUMMARY_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    touched_groups = materialize(collapse_reports(extracted))
+    fresh = with_event_day(summarize_groups(touched_groups).select(*S.SUMMARY_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     old_rows = table.read()
     old_touched_days = old_rows.join(touched, "ga_session_id", "left_semi").select("event_day")
     days = [str(r["event_day"]) for r in old_touched_days.unionByName(fresh.select("event_day")).distinct().collect()]
@@ -216,6 +217,7 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
         {"property_id": pid, "shards": current_prints, "session_index": index_root, "applied": changed, "based_on": manifest["run"]},
     )
     fresh.unpersist()
+    touched_groups.unpersist()
     return table.read()
 
 

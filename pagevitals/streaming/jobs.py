@@ -28,7 +28,7 @@ from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import COLLAPSED_COLUMNS
 from pagevitals.operators.extract import extract_event_params, int_param
 from pagevitals.operators.percentiles import nearest_rank
-from pagevitals.operators.summary import summarize_groups
+from pagevitals.operators.summary import materialize, summarize_groups
 from pagevitals.plans.audits import HIT_IDENTITY
 from pagevitals.sources.export import DAILY, INTRADAY, ExportTables, default_property_id, read_vital_thresholds
 from pagevitals.sources.tables import ChangelogTable
@@ -336,8 +336,9 @@ def start_summary_refresh(
     def sink(batch: DataFrame, epoch_id: int) -> None:
         groups_out.write_epoch(batch, epoch_id)
         touched = batch.select("property_id", "ga_session_id").distinct()
-        current = groups_out.latest(GROUP_SCHEMA, group_key).join(touched, ["property_id", "ga_session_id"], "left_semi")
+        current = materialize(groups_out.latest(GROUP_SCHEMA, group_key).join(touched, ["property_id", "ga_session_id"], "left_semi"))
         summary_out.write_epoch(summarize_groups(current).select(*S.SUMMARY_COLUMNS), epoch_id)
+        current.unpersist()
         if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
             groups_out.compact(GROUP_SCHEMA, group_key, epoch_id)
 
