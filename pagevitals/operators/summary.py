@@ -69,7 +69,9 @@ def summarize_hits(hits: DataFrame) -> DataFrame:
     The collapsed groups feed both the labels and the metric rows; they are
     computed once and cached, so the two branches share one scan and one
     shuffle of the input instead of reading the parameter lists twice.  This
-    runs one job when called; the returned rows are lazy.
+    runs one job when called; the returned rows are lazy.  The cached groups
+    stay until the caller unpersists them or clears the session's cache
+    (`spark.catalog.clearCache()`).
     """
     return summarize_groups(materialize(collapse_reports(extract_event_params(hits))))
 
