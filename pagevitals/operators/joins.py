@@ -1,0 +1,21 @@
+"""Join helpers for the small dimension tables (sites, thresholds)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it holds at most `max_rows` rows, else unchanged.
+
+    The site and threshold tables have a handful of rows but are joined on keys
+    with only a few distinct values, so a shuffle join would put each key's
+    rows into one task; broadcasting avoids that.  The size is checked (reading
+    at most `max_rows + 1` rows) rather than assumed, and a larger table falls
+    back to the planner's own join choice.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

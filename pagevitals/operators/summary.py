@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
+from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.sessions import SESSION_KEY, label_sessions
 from pagevitals.schema import METRIC_NAMES, SUMMARY_COLUMNS
 
@@ -93,8 +94,8 @@ def with_event_day(summary: DataFrame) -> DataFrame:
 def all_properties_summary(hits: DataFrame, sites: DataFrame) -> DataFrame:
     """Summary rows of every property listed in `sites`, with event_day.
 
-    Hits of unlisted properties are dropped by a semi-join; the site table has
-    one row per tracked site, so the planner broadcasts it by its size.
+    Hits of unlisted properties are dropped by a semi-join against the site
+    table, broadcast after a size check (one row per tracked site).
     """
-    listed = hits.join(sites.select("property_id"), "property_id", "left_semi")
+    listed = hits.join(broadcast_if_small(sites.select("property_id")), "property_id", "left_semi")
     return with_event_day(summarize_hits(listed))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagevitals.functions import columns as C
+from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.schema import TRACKED_NAMES
 from pagevitals.sources.export import ExportTables
 
@@ -191,12 +192,12 @@ def busiest_clients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_vs_utc_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per property, hits whose event_date disagrees with the site's local or the UTC day.
 
-    The site table holds one row per tracked site; the planner broadcasts it
-    because its size statistics are tiny, and falls back to a shuffle if not.
+    The site table holds one row per tracked site and is broadcast after a
+    size check, since a shuffle join on three keys would skew.
     """
     tables = ExportTables(data_dir)
     hits = tables.hits(spark).select("property_id", "event_timestamp", "event_date")
-    sites = tables.sites(spark).select("property_id", "utc_offset_minutes", F.lit(True).alias("_known"))
+    sites = broadcast_if_small(tables.sites(spark).select("property_id", "utc_offset_minutes", F.lit(True).alias("_known")))
     joined = hits.join(sites, "property_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     utc_date = C.yyyymmdd(C.utc_day_of_micros("event_timestamp"))

@@ -18,6 +18,7 @@ from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
+from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.summary import materialize, summarize_groups, with_event_day
 from pagevitals.sources import tables as store
 from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
@@ -97,7 +98,7 @@ def refresh_all_properties(spark: SparkSession, data_dir: str, root: str | None
     root = root or new_run_folder(spark, "summaries")
     sites = tables.sites(spark)
     ids = [int(r["property_id"]) for r in sites.select("property_id").distinct().orderBy("property_id").collect()]
-    hits = tables.hits(spark).join(sites.select("property_id"), "property_id", "left_semi")
+    hits = tables.hits(spark).join(broadcast_if_small(sites.select("property_id")), "property_id", "left_semi")
     extracted = extract_event_params(hits, strict=False)
     groups = collapse_reports(extracted, with_shards=True, flags=("repeated_key",)).persist(StorageLevel.MEMORY_AND_DISK)
     failed = sorted(int(r["property_id"]) for r in groups.where("repeated_key").select("property_id").distinct().collect())

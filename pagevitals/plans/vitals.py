@@ -3,8 +3,8 @@
 Percentiles are exact nearest-rank values (the ceil(0.75 n)-th smallest),
 computed by `nearest_rank`, which pre-counts values per group before a sorted
 window, so no group is ever gathered into memory.  Ratings compare values in
-raw units (LCP back in milliseconds) with the small threshold table, which the
-planner broadcasts by its size.
+raw units (LCP back in milliseconds) with the small threshold table, which is
+broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagevitals.functions import columns as C
 from pagevitals.operators.extract import int_param
+from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.percentiles import median, nearest_rank
 from pagevitals.operators.summary import all_properties_summary
 from pagevitals.schema import CORE_VITALS, HISTOGRAM_BIN_WIDTHS, METRIC_NAMES
@@ -28,7 +29,7 @@ def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rated(df: DataFrame, thresholds: DataFrame, value_col: str, out: str = "rating") -> DataFrame:
     """Attach the rating of a summary-unit value column, compared in raw units."""
-    limits = thresholds.select("metric_name", "good_max", "poor_above")
+    limits = broadcast_if_small(thresholds.select("metric_name", "good_max", "poor_above"))
     joined = df.join(limits, "metric_name", "left")
     raw = C.raw_metric("metric_name", value_col)
     return joined.withColumn(out, C.rating(raw, "good_max", "poor_above")).drop("good_max", "poor_above")
@@ -227,7 +228,7 @@ def conversion_by_lcp_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     lcp = summary.where(F.col("metric_name") == "LCP").groupBy("property_id", "ga_session_id").agg(
         F.max("metric_value").alias("lcp")
     ).where(F.col("lcp").isNotNull())
-    limits = tables.thresholds(spark).select("metric_name", "good_max", "poor_above")
+    limits = broadcast_if_small(tables.thresholds(spark).select("metric_name", "good_max", "poor_above"))
     rated = lcp.withColumn("metric_name", F.lit("LCP")).join(limits, "metric_name", "left").withColumn(
         "lcp_rating", C.rating(F.col("lcp") * F.lit(1000.0), "good_max", "poor_above")
     )
@@ -245,7 +246,7 @@ def engagement_by_inp_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = summary_rows(spark, data_dir).where(F.col("metric_name") == "INP").groupBy("property_id", "ga_session_id").agg(
         F.max("metric_value").alias("inp"), F.max(F.col("session_engagement") == "Engaged").alias("_engaged")
     ).where(F.col("inp").isNotNull())
-    limits = tables.thresholds(spark).select("metric_name", "good_max", "poor_above")
+    limits = broadcast_if_small(tables.thresholds(spark).select("metric_name", "good_max", "poor_above"))
     rated = inp.withColumn("metric_name", F.lit("INP")).join(limits, "metric_name", "left").withColumn(
         "inp_rating", C.rating("inp", "good_max", "poor_above")
     )

@@ -27,6 +27,7 @@ from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import COLLAPSED_COLUMNS
 from pagevitals.operators.extract import extract_event_params, int_param
+from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.percentiles import nearest_rank
 from pagevitals.operators.summary import materialize, summarize_groups
 from pagevitals.plans.audits import HIT_IDENTITY
@@ -197,7 +198,7 @@ def start_poor_vitals_alerts(hits: DataFrame, thresholds: DataFrame, windows_out
     sink; windows already alerted are skipped by an anti-join on the sink,
     and a replayed batch writes nothing twice.
     """
-    limits = thresholds.select("metric_name", "poor_above")
+    limits = broadcast_if_small(thresholds.select("metric_name", "poor_above"))
     rows = _metric_hits(hits).join(limits, "metric_name", "left")
     windows = rows.groupBy("property_id", "metric_name", _floor_time(F.col("ts"), QUARTER_HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_values"), F.count_if(F.col("value") > F.col("poor_above")).alias("n_poor")
