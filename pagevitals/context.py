@@ -1,12 +1,13 @@
 """Session settings and the shared folder that stored tables live under.
 
 Stored tables and lineage cuts go to the folder the cluster names in
-`spark.checkpoint.dir`, which every executor can reach.  Only when it is unset,
-as on a laptop or in tests, does `shared_root` set one of its own.
+`spark.checkpoint.dir`, which every executor can reach.  Only a local session,
+as on a laptop or in tests, may go without one: it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,13 +32,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, setting a local one only if unset."""
+    """The cluster's shared checkpoint folder; a temporary one on a local master only.
+
+    Executors of a real cluster each see their own disk, so a missing setting
+    fails there instead of leaving tables in pieces.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="pagevitals-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
