@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, secrets, url_filter
+from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, packing, quality, secrets, url_filter
 from pagevitals.llm.store import new_folder
 
 #: Crawl rules: host, path and verdict.
@@ -56,3 +56,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def score_quality(spark: SparkSession, data_dir: str, accept: float = 0.3) -> DataFrame:
+    """Quality scores of all documents, learned from four fifths of the labelled ones."""
+    documents, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    network = quality.train(documents, labels.where(~held_out))
+    scored = quality.score(documents.select("doc_id", "text"), network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= accept).cast("int").alias("predicted"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in sequences of 2048 tokens."""
+    return packing.pack(_read(spark, data_dir, "documents"))
