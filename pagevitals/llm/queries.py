@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, packing, quality, secrets, url_filter
+from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, packing, quality, secrets, similarity_join, url_filter
 from pagevitals.llm.store import new_folder
 
 #: Crawl rules: host, path and verdict.
@@ -70,3 +70,8 @@ def score_quality(spark: SparkSession, data_dir: str, accept: float = 0.3) -> Da
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in sequences of 2048 tokens."""
     return packing.pack(_read(spark, data_dir, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word sequences."""
+    return similarity_join.link_similar(_read(spark, data_dir, "documents"))

@@ -71,3 +71,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def word_range_hash(words: Words, begin: int, end: int) -> np.ndarray:
+    """The hash of one run of words, as `runs` gives it."""
+    return _mix(_ranges(words.hashes[begin:end], np.array([0]), np.array([end - begin]), _WORD_BASE))
