@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagevitals.llm.text import text_bytes
@@ -76,6 +76,11 @@ def score(documents: DataFrame, network: Network, text: str = "text") -> DataFra
     return rows.mapInArrow(judge, schema)
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """One document in five, by id, kept out of training to test with."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
 def _start(random: np.random.Generator, bias: float) -> Network:
     normal = lambda *shape, scale: random.normal(size=shape) * scale
     return Network(normal(WIDTH, 256, FILTERS, scale=0.5), np.zeros(FILTERS), normal(FILTERS, HIDDEN, scale=0.7), np.zeros(HIDDEN), normal(HIDDEN, scale=0.3), np.array([bias]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, packing, quality, secrets, similarity_join, url_filter
+from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, packing, quality, secrets, similarity_join, substring_dedup, url_filter
 from pagevitals.llm.store import new_folder
 
 #: Crawl rules: host, path and verdict.
@@ -61,7 +61,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str, accept: float = 0.3) -> DataFrame:
     """Quality scores of all documents, learned from four fifths of the labelled ones."""
     documents, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    held_out = quality.is_held_out(F.col("doc_id"))
     network = quality.train(documents, labels.where(~held_out))
     scored = quality.score(documents.select("doc_id", "text"), network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= accept).cast("int").alias("predicted"))
@@ -75,3 +75,9 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word sequences."""
     return similarity_join.link_similar(_read(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what stays."""
+    kept = substring_dedup.remove_repeated(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pagevitals.llm.components import connected_components
 from pagevitals.llm.key_filter import key_bits, may_hold
@@ -55,6 +56,19 @@ def link_similar(documents: DataFrame, percent: int = 80, words: int = 5, doc_id
     return named.join(least, "group", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
 
 
+def keep_distinct(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each group of similar ones: the one with the smallest id.
+
+    Of rows that agree in id and text one stays, and so does one of the rows without
+    an id that hold the same text.  Keeps the columns of `documents`.
+    """
+    linked = link_similar(documents, doc_id=doc_id, text=text, **options)
+    surplus = linked.where("doc_id != component_id").select(F.col("doc_id").cast("string").alias("_id")).distinct()
+    keyed = documents.withColumns({"_hash": F.xxhash64(text), "_id": F.coalesce(F.col(doc_id).cast("string"), F.concat(F.lit("-"), F.sha2(F.coalesce(text, F.lit("")), 256)))})
+    copy = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))
+    return keyed.join(surplus, "_id", "left_anti").withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
+
+
 def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words: int) -> DataFrame:
     """Pairs of set keys that link all similar sets."""
     short = F.conv(F.hex(F.substring("key", 1, 7)), 16, 10).cast("long")

@@ -76,3 +76,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def word_range_hash(words: Words, begin: int, end: int) -> np.ndarray:
     """The hash of one run of words, as `runs` gives it."""
     return _mix(_ranges(words.hashes[begin:end], np.array([0]), np.array([end - begin]), _WORD_BASE))
+
+
+def range_hashes(words: Words, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of the word runs from `begin` up to `stop`."""
+    return _mix(_ranges(words.hashes, begin, stop, _BYTE_BASE) + (stop - begin).astype(np.uint64))
