@@ -33,8 +33,9 @@ def link_similar(documents: DataFrame, percent: int = 80, words: int = 5, doc_id
 
     N-grams are ordered from rare to frequent.  Two similar sets must share one of
     their first few n-grams, so only those are counted and joined.  Equal sets count
-    as one.  Sets that share such an n-gram meet in a cell, named after the smallest
-    of them; a large cell is dealt into tiles.  There, pairs pass filters on length,
+    as one.  Sets that share such an n-gram meet in a cell.  It is named after the
+    smallest minimum hash among them, which similar sets mostly have in common, so
+    that few cells serve all their n-grams; a large cell is dealt into tiles.  There, pairs pass filters on length,
     on the position of shared n-grams and on the spread of the rest.  What remains
     is counted exactly, once per pair, unless both are in one group already.
     """
@@ -46,9 +47,9 @@ def link_similar(documents: DataFrame, percent: int = 80, words: int = 5, doc_id
         for batch in batches:
             sets = list(_shingle_sets(batch["text"], words, classes.value))
             first = [s[: _prefix(len(s), percent)] for s in sets]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_key, sets), pa.binary()), _lists(first)], ["doc_id", "n_shingles", "key", "first"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_key, sets), pa.binary()), pa.array(map(_minimum_hash, sets), pa.int64()), _lists(first)], ["doc_id", "n_shingles", "key", "least", "first"])
 
-    described = stored(rows.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key binary, first array<long>"), "shingles")
+    described = stored(rows.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key binary, least long, first array<long>"), "shingles")
     pairs = stored(_compare(rows, described, classes, percent, words), "similar-sets")
     groups = connected_components(pairs)
     named = described.join(groups, F.col("key") == F.col("node"), "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")).alias("group"))
@@ -72,8 +73,8 @@ def keep_distinct(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
 def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words: int) -> DataFrame:
     """Pairs of set keys that link all similar sets."""
     short = F.conv(F.hex(F.substring("key", 1, 7)), 16, 10).cast("long")
-    grams = described.select(F.explode("first").alias("gram"), short.alias("set"))
-    shared = stored(grams.groupBy("gram").agg(F.min("set").alias("cell"), F.max("set").alias("other")).where("cell != other").drop("other"), "shared-grams")
+    grams = described.select(F.explode("first").alias("gram"), short.alias("set"), "least")
+    shared = stored(grams.groupBy("gram").agg(F.min("least").alias("cell"), F.min("set").alias("one"), F.max("set").alias("other")).where("one != other").select("gram", "cell"), "shared-grams")
     gram_bits = key_bits(shared.select("gram"))
 
     def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +161,11 @@ def _set_key(grams: np.ndarray) -> bytes:
     return int((y ^ (y >> np.uint64(32))).sum(dtype=np.uint64)).to_bytes(8, "big") + int((z ^ (z >> np.uint64(30))).sum(dtype=np.uint64)).to_bytes(8, "big")
 
 
+def _minimum_hash(grams: np.ndarray) -> int | None:
+    """The smallest n-gram in an order that has nothing to do with frequency."""
+    return int((grams * np.int64(0x2545F4914F6CDD1D) >> 1).min()) if len(grams) else None
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays) if arrays else [], pa.int64()))
