@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ def link_similar(documents: DataFrame, percent: int = 80, words: int = 5, doc_id
     smallest minimum hash among them, which similar sets mostly have in common, so
     that few cells serve all their n-grams; a large cell is dealt into tiles.  There, pairs pass filters on length,
     on the position of shared n-grams and on the spread of the rest.  What remains
-    is counted exactly, once per pair, unless both are in one group already.
+    is counted exactly, once per pair, unless both are in one group already.  The
+    filters need only the first n-grams and some counts, so whole sets are shuffled
+    for documents that have a partner left and for no others.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     classes = _frequency_classes(rows, words)
@@ -47,9 +50,9 @@ def link_similar(documents: DataFrame, percent: int = 80, words: int = 5, doc_id
         for batch in batches:
             sets = list(_shingle_sets(batch["text"], words, classes.value))
             first = [s[: _prefix(len(s), percent)] for s in sets]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_key, sets), pa.binary()), pa.array(map(_minimum_hash, sets), pa.int64()), _lists(first)], ["doc_id", "n_shingles", "key", "least", "first"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_key, sets), pa.binary()), pa.array(map(_minimum_hash, sets), pa.int64()), _lists(first), pa.array([_spread(s).tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "key", "least", "first", "spread"])
 
-    described = stored(rows.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key binary, least long, first array<long>"), "shingles")
+    described = stored(rows.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, key binary, least long, first array<long>, spread binary"), "shingles")
     pairs = stored(_compare(rows, described, classes, percent, words), "similar-sets")
     groups = connected_components(pairs)
     named = described.join(groups, F.col("key") == F.col("node"), "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")).alias("group"))
@@ -85,26 +88,44 @@ def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words
             yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(owner[found])), pa.array(values[found])], ["key", "gram"])
 
     cells = described.select("key", "first").mapInArrow(keep_shared, "key binary, gram long").join(shared, "gram").select("key", "cell").distinct()
-    members = stored(cells.groupBy("key").agg(F.sort_array(F.collect_set("cell")).alias("cells")), "set-cells")
-    key_table = key_bits(members.select(short.alias("key")))
+    members = stored(cells, "set-cells")
+    member_bits = key_bits(members.select(short.alias("key")).distinct())
+
+    def keep_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(member_bits.value, _short_keys(batch["key"].to_pylist()))))
+
+    outlines = described.where("n_shingles > 0").select("key", "n_shingles", "first", "spread")
+    outlines = outlines.mapInArrow(keep_members, outlines.schema).groupBy("key").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"), F.first("spread").alias("spread"))
+
+    def find_partners(table: pa.Table) -> pa.Table:
+        return _partners(table, percent)
+
+    left = stored(_tiles(members).join(outlines, "key").groupBy("cell", "a", "b").applyInArrow(find_partners, "key binary, cell long").distinct(), "sets-with-partners")
+    left_bits = key_bits(left.select(short.alias("key")).distinct())
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in _shingle_sets(batch["text"], words, classes.value) if len(s)]
             keys = [_set_key(s) for s in sets]
-            found = may_hold(key_table.value, np.array([int.from_bytes(k[:7], "big") for k in keys], np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, f in zip(keys, found, strict=True) if f], pa.binary()), pa.array([s.tobytes() for s, f in zip(sets, found, strict=True) if f], pa.binary())], ["key", "grams"])
+            found = np.flatnonzero(may_hold(left_bits.value, _short_keys(keys)))
+            yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in found], pa.binary()), pa.array([sets[i].tobytes() for i in found], pa.binary())], ["key", "grams"])
 
     sets = rows.select("text").mapInArrow(collect_sets, "key binary, grams binary").groupBy("key").agg(F.first("grams").alias("grams"))
-    sizes = members.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
-    placed = members.withColumn("cell", F.explode("cells")).join(sizes, "cell").withColumn("tile", F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiles = paired.select("cell", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), "tile", "key", "cells").join(sets, "key")
+    cells_of = left.groupBy("key").agg(F.collect_set("cell").alias("cells"))
 
     def verify(table: pa.Table) -> pa.Table:
-        return _verify_tile(table, percent)
+        return _verify(table, percent)
 
-    return tiles.groupBy("cell", "a", "b").applyInArrow(verify, "left binary, right binary")
+    return _tiles(left).join(cells_of, "key").join(sets, "key").groupBy("cell", "a", "b").applyInArrow(verify, "left binary, right binary")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal the sets of each cell into tiles, and every set to all pairs of tiles that hold its own."""
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
+    placed = members.join(sizes, "cell").withColumn("tile", F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return paired.select("cell", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), "tile", "key")
 
 
 def _frequency_classes(rows: DataFrame, words: int):
@@ -171,55 +192,93 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays) if arrays else [], pa.int64()))
 
 
-def _verify_tile(table: pa.Table, percent: int) -> pa.Table:
+class _Tile(NamedTuple):
+    """Sets of a tile pair in order of size: what the filters look at."""
+
+    order: np.ndarray
+    tile: np.ndarray
+    size: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    shared: np.ndarray
+    spread: np.ndarray
+
+
+def _lay_out(table: pa.Table, firsts: list[np.ndarray], size: np.ndarray, spread: np.ndarray) -> _Tile:
+    order = np.lexsort((table["key"].to_numpy(), size))
+    firsts = [firsts[i] for i in order]
+    same = table["a"][0] == table["b"][0]
+    tile = np.arange(len(order)) if same else table["tile"].to_numpy()[order]
+    return _Tile(order, tile, size[order], np.array([len(f) for f in firsts]), np.array([f[-1] for f in firsts]), _shared_first(firsts), spread[order])
+
+
+def _candidates(t: _Tile, i: int, percent: int, open_: np.ndarray) -> np.ndarray:
+    """Which of the sets before the i-th may be similar to it, of those that `open_` leaves."""
+    others = np.flatnonzero((t.shared[i, :i] > 0) & open_[:i] & (t.tile[:i] != t.tile[i]))
+    others = others[100 * t.size[others] >= percent * t.size[i]]
+    needed = -(-percent * (t.size[others] + t.size[i]) // (100 + percent))
+    rest = np.where(t.last[others] < t.last[i], t.size[others] - t.first[others], t.size[i] - t.first[i])
+    able = t.shared[i, others] + rest >= needed
+    others, needed = others[able], needed[able]
+    differ = np.abs(t.spread[others] - t.spread[i]).sum(axis=1)
+    return others[differ <= t.size[others] + t.size[i] - 2 * needed]
+
+
+def _partners(table: pa.Table, percent: int) -> pa.Table:
+    """The sets that have a possible partner, with their cell."""
+    t = _lay_out(table, [np.array(f.values) for f in table["first"]], table["n_shingles"].to_numpy(), np.stack([np.frombuffer(s, np.int32) for s in table["spread"].to_pylist()]))
+    found = np.zeros(len(t.size), bool)
+    for i in range(1, len(found)):
+        others = _candidates(t, i, percent, np.ones(len(found), bool))
+        found[others] = True
+        found[i] |= len(others) > 0
+    return table.take(pa.array(t.order[found])).select(["key", "cell"])
+
+
+def _verify(table: pa.Table, percent: int) -> pa.Table:
     """Links that join all similar sets of two tiles of a cell."""
     sets = [np.frombuffer(g, np.int64) for g in table["grams"].to_pylist()]
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sets = [sets[i] for i in order]
-    keys, cells, tile = ([column[i] for i in order] for column in (table["key"].to_pylist(), [set(c) for c in table["cells"].to_pylist()], table["tile"].to_pylist()))
-    cell, a, b = (table[c][0].as_py() for c in ("cell", "a", "b"))
-    tile, size = np.array(tile), np.array([len(s) for s in sets])
-    first = np.array([_prefix(n, percent) for n in size])
-    last = np.array([s[p - 1] for s, p in zip(sets, first, strict=True)])
-    shared = _shared_first(sets, first)
-    spread = np.stack([np.bincount(s & 63, minlength=64) for s in sets]).astype(np.int32)
+    t = _lay_out(table, [s[: _prefix(len(s), percent)] for s in sets], np.array([len(s) for s in sets]), np.stack([_spread(s) for s in sets]))
+    keys, cells, cell = table["key"].to_pylist(), [set(c) for c in table["cells"].to_pylist()], table["cell"][0].as_py()
     group, links = np.arange(len(sets)), []
     for i in range(1, len(sets)):
-        others = np.flatnonzero(shared[i, :i])
-        if a != b:
-            others = others[tile[others] != tile[i]]
-        # Sets are in order of size, so this is the length filter.
-        others = others[(100 * size[others] >= percent * size[i]) & (group[others] != group[i])]
-        needed = -(-percent * (size[others] + size[i]) // (100 + percent))
-        rest = np.where(last[others] < last[i], size[others] - first[others], size[i] - first[i])
-        others, needed = (x[shared[i, others] + rest >= needed] for x in (others, needed))
-        differ = np.abs(spread[others] - spread[i]).sum(axis=1)
-        others = others[differ <= size[others] + size[i] - 2 * needed]
+        others = _candidates(t, i, percent, group != group[i])
         while len(others):
             j, others = others[0], others[1:]
-            if min(cells[i] & cells[j]) != cell:
+            x, y = t.order[i], t.order[j]
+            # A pair that meets in several cells is counted in the first of them.
+            if min(cells[x] & cells[y]) != cell:
                 continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (size[i] + size[j] - both):
-                links.append((keys[i], keys[j]))
+            both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+            if 100 * both >= percent * (t.size[i] + t.size[j] - both):
+                links.append((keys[x], keys[y]))
                 group[group == group[j]] = group[i]
                 others = others[group[others] != group[i]]
     left, right = zip(*links, strict=True) if links else ((), ())
     return pa.table({"left": pa.array(left, pa.binary()), "right": pa.array(right, pa.binary())})
 
 
-def _shared_first(sets: list[np.ndarray], first: np.ndarray) -> np.ndarray:
+def _spread(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall in each of 16 classes: sets that differ there differ at least as much."""
+    return np.bincount(grams & 15, minlength=16).astype(np.int32)
+
+
+def _short_keys(keys: list[bytes]) -> np.ndarray:
+    return np.array([int.from_bytes(k[:7], "big") for k in keys], np.int64)
+
+
+def _shared_first(firsts: list[np.ndarray]) -> np.ndarray:
     """How many of their first n-grams any two sets share."""
-    grams = np.concatenate([s[:p] for s, p in zip(sets, first, strict=True)])
-    owner = np.repeat(np.arange(len(sets)), first)
+    grams = np.concatenate(firsts)
+    owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
     _, number, times = np.unique(grams, return_inverse=True, return_counts=True)
     common = np.cumsum(times > 1) - 1
     keep = times[number] > 1
     number, owner = common[number[keep]], owner[keep]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    total = np.zeros((len(firsts), len(firsts)), np.float32)
     for start in range(0, int(number.max(initial=-1)) + 1, 4096):
         part = (number >= start) & (number < start + 4096)
-        block = np.zeros((len(sets), 4096), np.float32)
+        block = np.zeros((len(firsts), 4096), np.float32)
         block[owner[part], number[part] - start] = 1
         total += block @ block.T
     return total
