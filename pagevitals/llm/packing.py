@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from pagevitals.llm.store import stored
 
 #: Words whose ids a worker remembers, and the longest it remembers.
-CACHED_WORDS, CACHED_LENGTH = 600_000, 40
+CACHED_WORDS, CACHED_LENGTH = 400_000, 40
 #: Pieces packed together, and the groups of large pieces there.
 BUCKET_PIECES, GROUPS = 1 << 16, 128
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at a time; a longer text is one part of its own.
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 20
 #: Bytes that separate words: space and 0x09 to 0x0D.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_BASE, _WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
