@@ -109,14 +109,18 @@ def param_entries(params: Column | str, keys: tuple[str, ...] = SUMMARY_PARAM_KE
 
 
 def flagged_param_entries(params: Column | str, keys: tuple[str, ...] = SUMMARY_PARAM_KEYS) -> tuple[Column, Column]:
-    """Like `param_entries`, but a row repeating one of `keys` is flagged instead of failing.
+    """Like `param_entries`, but a row that would fail is flagged instead.
 
-    Returns (map, repeated).  A flagged row gets an empty map, so its values
+    That is one repeating one of `keys`, or with an engagement flag in text that is
+    no number.  Returns (map, flagged).  A flagged row gets an empty map, so its values
     are NULL; callers decide what a flagged row means for its batch.
     """
     wanted = F.filter(_col(params), lambda e: e["key"].isin(*keys))
     wanted_keys = F.transform(wanted, lambda e: e["key"])
     repeated = F.coalesce(F.size(F.array_distinct(wanted_keys)) < F.size(wanted_keys), F.lit(False))
+    flag = F.filter(wanted, lambda e: e["key"] == "session_engaged")
+    unreadable = F.exists(flag, lambda e: F.coalesce(e["value"]["double_value"], e["value"]["int_value"].cast("double")).isNull() & e["value"]["string_value"].isNotNull() & ~is_decimal_text(e["value"]["string_value"]))
+    repeated = repeated | F.coalesce(unreadable, F.lit(False))
     usable = F.when(repeated, F.filter(wanted, lambda e: F.lit(False))).otherwise(wanted)
     return F.map_from_entries(usable), repeated
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
-from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.sessions import SESSION_KEY, label_sessions
 from pagevitals.schema import METRIC_NAMES, SUMMARY_COLUMNS
 
@@ -67,14 +66,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def summarize_hits(hits: DataFrame) -> DataFrame:
     """Summary rows of every property in `hits`, keyed by property_id first.
 
-    The collapsed groups feed both the labels and the metric rows; they are
-    computed once and cached, so the two branches share one scan and one
-    shuffle of the input instead of reading the parameter lists twice.  This
-    runs one job when called; the returned rows are lazy.  The cached groups
-    stay until the caller unpersists them or clears the session's cache
-    (`spark.catalog.clearCache()`).
+    The collapsed groups feed both the labels and the metric rows.  Nothing runs
+    or is cached when this is called.
     """
-    return summarize_groups(materialize(collapse_reports(extract_event_params(hits))))
+    return summarize_groups(collapse_reports(extract_event_params(hits)))
 
 
 def property_summary(hits: DataFrame, property_id: int) -> DataFrame:
@@ -95,7 +90,7 @@ def all_properties_summary(hits: DataFrame, sites: DataFrame) -> DataFrame:
     """Summary rows of every property listed in `sites`, with event_day.
 
     Hits of unlisted properties are dropped by a semi-join against the site
-    table, broadcast after a size check (one row per tracked site).
+    table, which has one row per tracked site.
     """
-    listed = hits.join(broadcast_if_small(sites.select("property_id")), "property_id", "left_semi")
+    listed = hits.join(sites.select("property_id"), "property_id", "left_semi")
     return with_event_day(summarize_hits(listed))

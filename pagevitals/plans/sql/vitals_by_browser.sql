@@ -17,6 +17,6 @@ g AS (
     SELECT property_id, ga_session_id, metric_id, event_name, max(value) AS value, min(browser) AS browser
     FROM m WHERE ga_session_id IS NOT NULL AND metric_id IS NOT NULL GROUP BY ALL
 )
-SELECT property_id, browser, event_name AS metric_name, count(value) AS n_measurements,
+SELECT property_id, browser, event_name AS metric_name, count(value) AS n_values,
        list_sort(list(value))[ceil(0.75 * count(value))::INTEGER] AS p75
 FROM g WHERE value IS NOT NULL GROUP BY property_id, browser, event_name

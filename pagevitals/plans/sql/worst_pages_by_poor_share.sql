@@ -1,4 +1,4 @@
--- Top ten pages by share of poor measurements among pages with at least 20 rated ones.
+-- The twenty pages with the largest share of poor measurements among those with at least 50 rated ones.
 WITH hits AS (
     SELECT * FROM export_events
     UNION ALL
@@ -63,7 +63,7 @@ c AS (
 ),
 r AS (
     SELECT *, n_poor / n_rated AS poor_share,
-           row_number() OVER (PARTITION BY property_id, metric_name ORDER BY n_poor / n_rated DESC, n_poor DESC, page_path ASC) AS rank
-    FROM c WHERE n_rated >= 20
+           row_number() OVER (PARTITION BY property_id, metric_name ORDER BY n_poor / n_rated DESC, n_rated DESC, page_path ASC) AS rank
+    FROM c WHERE n_rated >= 50
 )
-SELECT property_id, metric_name, rank::INTEGER AS rank, page_path, n_rated, n_poor, poor_share FROM r WHERE rank <= 10
+SELECT property_id, metric_name, rank::INTEGER AS rank, page_path, n_rated, n_poor, poor_share FROM r WHERE rank <= 20

@@ -18,7 +18,6 @@ from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
-from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.summary import materialize, summarize_groups, with_event_day
 from pagevitals.sources import tables as store
 from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
@@ -32,14 +31,11 @@ def summary_table(spark: SparkSession, root: str) -> store.VersionedTable:
 
 
 def shard_fingerprints(hits: DataFrame) -> list[dict]:
-    """A version stamp of every shard: its row count and a hash of its rows' narrow columns.
+    """A version stamp of every shard: its row count and a hash over all columns of its rows.
 
-    Only narrow columns are read, never the parameter lists, so stamping costs
-    a small fraction of a scan.  A shard rewritten with the same hits but
-    different parameters keeps its stamp; pass such shards explicitly to
-    `incremental_refresh`.  The result has one row per shard.
+    Any corrected value changes the stamp.  The result has one row per shard.
     """
-    stamp = F.xxhash64("event_timestamp", "event_name", "user_pseudo_id", "event_date", "property_id")
+    stamp = F.xxhash64(*[c for c in hits.columns if c != "source"])
     rows = hits.groupBy("source", "table_suffix").agg(
         F.count(F.lit(1)).alias("n"), F.sum(stamp.cast("decimal(38,0)")).cast("string").alias("h")
     )
@@ -88,7 +84,7 @@ def refresh_all_properties(spark: SparkSession, data_dir: str, root: str | None
     """Refresh the stored summary of every tracked site in one pass, each in its own table.
 
     All sites are computed from one scan.  A site whose hits repeat a summary
-    key fails alone: its rows are flagged instead of failing the job, its
+    key or hold an engagement flag that is no number fails alone: its rows are flagged instead of failing the job, its
     table keeps its previous version, and the error is raised after every
     other site is committed.  Good sites are written by one job partitioned
     by site and day; each site's table then commits a manifest pointing at
@@ -98,7 +94,7 @@ def refresh_all_properties(spark: SparkSession, data_dir: str, root: str | None
     root = root or new_run_folder(spark, "summaries")
     sites = tables.sites(spark)
     ids = [int(r["property_id"]) for r in sites.select("property_id").distinct().orderBy("property_id").collect()]
-    hits = tables.hits(spark).join(broadcast_if_small(sites.select("property_id")), "property_id", "left_semi")
+    hits = tables.hits(spark).join(sites.select("property_id"), "property_id", "left_semi")
     extracted = extract_event_params(hits, strict=False)
     groups = collapse_reports(extracted, with_shards=True, flags=("repeated_key",)).persist(StorageLevel.MEMORY_AND_DISK)
     failed = sorted(int(r["property_id"]) for r in groups.where("repeated_key").select("property_id").distinct().collect())
@@ -126,7 +122,7 @@ def refresh_all_properties(spark: SparkSession, data_dir: str, root: str | None
         )
     groups.unpersist()
     if failed:
-        raise RuntimeError(f"refresh failed for properties {failed}: a parameter list repeats a summary key")
+        raise RuntimeError(f"refresh failed for properties {failed}: a parameter list repeats a summary key or holds an engagement flag that is no number")
     stored_schema = S.T.StructType(
         [f for f in S.STORED_SUMMARY.fields if f.name != "event_day"]
         + [S.T.StructField("property_id", S.T.LongType()), S.T.StructField("event_day", S.T.DateType())]
@@ -234,14 +230,14 @@ EVENTS_STORED = S.T.StructType(
 
 
 def current_loads(spark: SparkSession, root: str) -> dict[tuple[str, str], dict]:
-    """The newest ledger entry of every loaded shard, keyed by (source, table_suffix)."""
+    """The newest ledger entry of every shard that is still in the input, keyed by (source, table_suffix)."""
     ledger = f"{root}/_ledger"
     current: dict[tuple[str, str], dict] = {}
     for name in store.list_names(spark, ledger):
         if name.endswith(".json"):
             for entry in json.loads(store.read_text(spark, f"{ledger}/{name}")):
                 current[(entry["source"], entry["table_suffix"])] = entry
-    return current
+    return {shard: entry for shard, entry in current.items() if entry["n"]}
 
 
 def read_loaded_events(spark: SparkSession, root: str) -> DataFrame:
@@ -263,8 +259,9 @@ def ingest_shards(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     then appends a ledger entry per shard (with the shard's fingerprint).  The
     table is, for every shard, its newest load, so a reloaded shard replaces
     its earlier rows without any file being overwritten, and a restart loads
-    only shards missing from the ledger or changed since.  Returns what each
-    stored shard holds.
+    only shards missing from the ledger or changed since.  A shard that left the
+    input gets an entry without rows and is no longer part of the table.  Returns
+    what each stored shard holds.
     """
     prints = shard_fingerprints(hits)
     loaded = current_loads(spark, root)
@@ -273,16 +270,19 @@ def ingest_shards(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
         entry = loaded.get((shard["source"], shard["table_suffix"]))
         if entry is None or (entry["n"], entry["h"]) != (shard["n"], shard["h"]):
             missing.append(shard)
+    present = {(shard["source"], shard["table_suffix"]) for shard in prints}
+    gone = [{"source": source, "table_suffix": suffix, "n": 0, "h": None} for source, suffix in loaded if (source, suffix) not in present]
+    run_id = store.new_run_id()
     if missing:
-        run_id = store.new_run_id()
         wanted = spark.createDataFrame([(s["source"], s["table_suffix"]) for s in missing], "source string, table_suffix string")
         todo = hits.join(wanted, ["source", "table_suffix"], "left_semi")
         (
-            todo.repartition("property_id", "source", "table_suffix")
+            todo.repartitionByRange("property_id", "source", "table_suffix", "event_timestamp")
             .write.partitionBy("property_id", "source", "table_suffix")
             .parquet(f"{root}/events/load={run_id}")
         )
-        entries = [{**s, "load": run_id} for s in missing]
+    if missing or gone:
+        entries = [{**s, "load": run_id} for s in [*missing, *gone]]
         store.write_text(spark, f"{root}/_ledger/{run_id}.json", json.dumps(entries))
     stored = read_loaded_events(spark, root)
     return stored.groupBy("property_id", "source", "table_suffix").agg(
@@ -351,11 +351,12 @@ def validate_hits(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     quarantine = tagged.where(F.size("rules") > 0).select("*", F.explode("rules").alias("rule")).drop("rules")
     quarantine.write.partitionBy("source").parquet(f"{root}/quarantine")
     tagged.where(F.size("rules") == 0).drop("rules").write.partitionBy("source").parquet(f"{root}/clean")
-    stored = spark.read.parquet(f"{root}/quarantine")
+    stored = spark.read.schema(QUARANTINE_STORED).parquet(f"{root}/quarantine")
     return stored.select("source", "table_suffix", "property_id", "event_timestamp", "event_name", "user_pseudo_id", "rule")
 
 
 CLEAN_STORED = S.T.StructType(S.EVENTS.fields + [S.T.StructField("source", S.T.StringType())])
+QUARANTINE_STORED = S.T.StructType(S.EVENTS.fields + [S.T.StructField("rule", S.T.StringType()), S.T.StructField("source", S.T.StringType())])
 
 
 def read_clean_hits(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pagevitals.functions import columns as C
 from pagevitals.operators.extract import int_param
-from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.percentiles import median, nearest_rank
 from pagevitals.operators.summary import all_properties_summary
 from pagevitals.schema import CORE_VITALS, HISTOGRAM_BIN_WIDTHS, METRIC_NAMES
@@ -29,7 +28,7 @@ def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rated(df: DataFrame, thresholds: DataFrame, value_col: str, out: str = "rating") -> DataFrame:
     """Attach the rating of a summary-unit value column, compared in raw units."""
-    limits = broadcast_if_small(thresholds.select("metric_name", "good_max", "poor_above"))
+    limits = thresholds.select("metric_name", "good_max", "poor_above")
     joined = df.join(limits, "metric_name", "left")
     raw = C.raw_metric("metric_name", value_col)
     return joined.withColumn(out, C.rating(raw, "good_max", "poor_above")).drop("good_max", "poor_above")
@@ -39,11 +38,15 @@ def _p75(df: DataFrame, keys: list[str]) -> DataFrame:
     return nearest_rank(df.where(F.col("metric_value").isNotNull()), keys, "metric_value")
 
 
-def p75_by_day_metric(summary: DataFrame, thresholds: DataFrame) -> DataFrame:
-    keys = ["property_id", "event_day", "metric_name"]
+def rated_p75(summary: DataFrame, thresholds: DataFrame, keys: list[str]) -> DataFrame:
+    """Nearest-rank 75th percentile per `keys`, which include metric_name, with its rating."""
     return _rated(_p75(summary, keys), thresholds, "p75").select(*keys, "n_values", "p75", "rating")
 
 
+def p75_by_day_metric(summary: DataFrame, thresholds: DataFrame) -> DataFrame:
+    return rated_p75(summary, thresholds, ["property_id", "event_day", "metric_name"])
+
+
 def vitals_p75_by_day_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily 75th percentile of each metric per site with its rating, as a trend line shows it."""
     return p75_by_day_metric(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark))
@@ -51,28 +54,28 @@ def vitals_p75_by_day_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vitals_p75_by_page_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """75th percentile of each metric per page over the whole period, to find slow pages."""
-    return _p75(summary_rows(spark, data_dir), ["property_id", "page_path", "metric_name"])
+    return rated_p75(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark), ["property_id", "page_path", "metric_name"])
 
 
 def vitals_p75_by_device_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """75th percentile of each metric per device category and day."""
-    return _p75(summary_rows(spark, data_dir), ["property_id", "device_category", "event_day", "metric_name"])
+    return rated_p75(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark), ["property_id", "event_day", "device_category", "metric_name"])
 
 
 def vitals_p75_by_country_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """75th percentile of each metric per visitor country over the whole period."""
-    return _p75(summary_rows(spark, data_dir), ["property_id", "country", "metric_name"])
+    return rated_p75(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark), ["property_id", "country", "metric_name"])
 
 
 def vitals_p75_by_traffic_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """75th percentile of each metric per acquisition medium and source."""
-    return _p75(summary_rows(spark, data_dir), ["property_id", "traffic_medium", "traffic_source", "metric_name"])
+    return rated_p75(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark), ["property_id", "traffic_medium", "traffic_source", "metric_name"])
 
 
 def vitals_p75_by_user_type_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """75th percentile of each metric for new/returning and engaged/not sessions, per day."""
     keys = ["property_id", "event_day", "user_type", "session_engagement", "metric_name"]
-    return _p75(summary_rows(spark, data_dir), keys)
+    return rated_p75(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark), keys)
 
 
 def rating_distribution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,27 +161,28 @@ def top_debug_targets_poor(spark: SparkSession, data_dir: str, top: int = 10) ->
     return ranked.where(F.col("rank") <= top).select("property_id", "metric_name", "rank", "debug_target", "n_poor", "n_rated")
 
 
-def worst_pages_by_poor_share(spark: SparkSession, data_dir: str, min_measurements: int = 20, top: int = 10) -> DataFrame:
-    """Pages with the largest share of poor measurements per site and metric.
+def rank_poor_pages(summary: DataFrame, thresholds: DataFrame, min_measurements: int, top: int) -> DataFrame:
+    """The `top` pages by share of poor measurements per site and metric.
 
     Only pages with at least `min_measurements` rated measurements compete, so a
-    page seen twice cannot top the list; ties go to the page with more poor
+    page seen twice cannot top the list; ties go to the page with more rated
     measurements, then to the smaller path.
     """
-    tables = ExportTables(data_dir)
-    rows = summary_rows(spark, data_dir).where(F.col("metric_value").isNotNull() & F.col("page_path").isNotNull())
-    rated = _rated(rows, tables.thresholds(spark), "metric_value")
-    counts = rated.groupBy("property_id", "metric_name", "page_path").agg(
+    rows = summary.where(F.col("metric_value").isNotNull() & F.col("page_path").isNotNull())
+    counts = _rated(rows, thresholds, "metric_value").groupBy("property_id", "metric_name", "page_path").agg(
         F.count(F.lit(1)).alias("n_rated"), F.count_if(F.col("rating") == "poor").alias("n_poor")
     )
     eligible = counts.where(F.col("n_rated") >= min_measurements).withColumn("poor_share", F.col("n_poor") / F.col("n_rated"))
-    w = Window.partitionBy("property_id", "metric_name").orderBy(
-        F.col("poor_share").desc(), F.col("n_poor").desc(), F.col("page_path").asc()
-    )
+    w = Window.partitionBy("property_id", "metric_name").orderBy(F.col("poor_share").desc(), F.col("n_rated").desc(), F.col("page_path").asc())
     ranked = eligible.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return ranked.select("property_id", "metric_name", "rank", "page_path", "n_rated", "n_poor", "poor_share")
 
 
+def worst_pages_by_poor_share(spark: SparkSession, data_dir: str, min_measurements: int = 50, top: int = 20) -> DataFrame:
+    """Pages with the largest share of poor measurements per site and metric."""
+    return rank_poor_pages(summary_rows(spark, data_dir), ExportTables(data_dir).thresholds(spark), min_measurements, top)
+
+
 def day_over_day_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site metrics whose daily 75th-percentile rating got worse than the day before."""
     daily = vitals_p75_by_day_metric(spark, data_dir).withColumn("_rank", C.rating_rank("rating"))
@@ -228,7 +232,7 @@ def conversion_by_lcp_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     lcp = summary.where(F.col("metric_name") == "LCP").groupBy("property_id", "ga_session_id").agg(
         F.max("metric_value").alias("lcp")
     ).where(F.col("lcp").isNotNull())
-    limits = broadcast_if_small(tables.thresholds(spark).select("metric_name", "good_max", "poor_above"))
+    limits = tables.thresholds(spark).select("metric_name", "good_max", "poor_above")
     rated = lcp.withColumn("metric_name", F.lit("LCP")).join(limits, "metric_name", "left").withColumn(
         "lcp_rating", C.rating(F.col("lcp") * F.lit(1000.0), "good_max", "poor_above")
     )
@@ -246,7 +250,7 @@ def engagement_by_inp_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = summary_rows(spark, data_dir).where(F.col("metric_name") == "INP").groupBy("property_id", "ga_session_id").agg(
         F.max("metric_value").alias("inp"), F.max(F.col("session_engagement") == "Engaged").alias("_engaged")
     ).where(F.col("inp").isNotNull())
-    limits = broadcast_if_small(tables.thresholds(spark).select("metric_name", "good_max", "poor_above"))
+    limits = tables.thresholds(spark).select("metric_name", "good_max", "poor_above")
     rated = inp.withColumn("metric_name", F.lit("INP")).join(limits, "metric_name", "left").withColumn(
         "inp_rating", C.rating("inp", "good_max", "poor_above")
     )
@@ -288,8 +292,8 @@ def vitals_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     m = metric_reports(ExportTables(data_dir).hits(spark)).groupBy(*MEASUREMENT).agg(
         F.max("value").alias("value"), F.min("browser").alias("browser")
     )
-    p = nearest_rank(m, ["property_id", "browser", "event_name"], "value", count_out="n_measurements")
-    return p.select("property_id", "browser", F.col("event_name").alias("metric_name"), "n_measurements", "p75")
+    p = nearest_rank(m, ["property_id", "browser", "event_name"], "value")
+    return p.select("property_id", "browser", F.col("event_name").alias("metric_name"), "n_values", "p75")
 
 
 def report_drift_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import COLLAPSED_COLUMNS
 from pagevitals.operators.extract import extract_event_params, int_param
-from pagevitals.operators.joins import broadcast_if_small
 from pagevitals.operators.percentiles import nearest_rank
 from pagevitals.operators.summary import materialize, summarize_groups
 from pagevitals.plans.audits import HIT_IDENTITY
@@ -39,11 +38,16 @@ QUARTER_HOUR = 900
 FIVE_MINUTES = 300
 
 
-def read_hit_stream(spark: SparkSession, daily_path: str, intraday_path: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Daily and intraday shard files as one stream of hits, tagged with their source."""
+def read_hit_stream(spark: SparkSession, daily_path: str, intraday_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Daily and intraday shard files as one stream of hits, tagged with their source.
+
+    A batch takes all files that have arrived, or `files_per_batch` of each source.
+    """
     def one(path: str, source: str) -> DataFrame:
-        stream = spark.readStream.schema(S.EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        return stream.withColumn("source", F.lit(source))
+        reader = spark.readStream.schema(S.EVENTS)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path).withColumn("source", F.lit(source))
 
     daily = one(daily_path, DAILY)
     return daily if intraday_path is None else daily.unionByName(one(intraday_path, INTRADAY))
@@ -198,7 +202,7 @@ def start_poor_vitals_alerts(hits: DataFrame, thresholds: DataFrame, windows_out
     sink; windows already alerted are skipped by an anti-join on the sink,
     and a replayed batch writes nothing twice.
     """
-    limits = broadcast_if_small(thresholds.select("metric_name", "poor_above"))
+    limits = thresholds.select("metric_name", "poor_above")
     rows = _metric_hits(hits).join(limits, "metric_name", "left")
     windows = rows.groupBy("property_id", "metric_name", _floor_time(F.col("ts"), QUARTER_HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_values"), F.count_if(F.col("value") > F.col("poor_above")).alias("n_poor")

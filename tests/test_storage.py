@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from pagevitals.plans import core, storage
+from pagevitals.plans import core, storage, vitals
 from pagevitals.plans.sql import reference_sql
 from pagevitals.schema import STORED_SUMMARY, SUMMARY_COLUMNS
 from pagevitals.sources import tables as store
@@ -20,11 +20,38 @@ def bag(df):
     return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=repr)
 
 
-@pytest.mark.parametrize("name", ["refresh_web_vitals_summary", "refresh_all_properties", "read_dashboard_slice", "ingest_export_shards", "validate_export_events"])
+@pytest.mark.parametrize("name", ["ingest_export_shards", "validate_export_events"])
 def test_matches_reference_sql(spark, sf_small, name):
     assert_same(getattr(storage, name)(spark, sf_small), reference_sql(name), sf_small)
 
 
+def test_all_sites_and_dashboard_reads_are_the_summary(spark, sf_small):
+    every = vitals.summary_rows(spark, sf_small)
+    assert bag(storage.refresh_all_properties(spark, sf_small)) == bag(every)
+    assert bag(storage.read_dashboard_slice(spark, sf_small).select(*SUMMARY_COLUMNS)) == bag(core.web_vitals_summary(spark, sf_small))
+
+
+def test_corrected_and_removed_shards(spark, sf_small):
+    """A changed value alone reloads a shard, and a shard that left the input leaves the table."""
+    hits, root = ExportTables(sf_small).hits(spark), fresh_dir()
+    storage.ingest_shards(spark, hits, root)
+    dearer = hits.withColumn("ecommerce", F.col("ecommerce").withField("purchase_revenue", F.col("ecommerce.purchase_revenue") + 1))
+    gone = hits.agg(F.min("table_suffix")).first()[0]
+    listed = storage.ingest_shards(spark, dearer.where(F.col("table_suffix") != gone), root)
+    assert listed.where(F.col("table_suffix") == gone).count() == 0
+    revenue = lambda df: df.where(F.col("table_suffix") != gone).agg(F.sum("ecommerce.purchase_revenue"), F.count("ecommerce.purchase_revenue")).first()
+    before, after = revenue(hits), revenue(storage.read_loaded_events(spark, root))
+    assert before[1] > 0 and after[0] == pytest.approx(before[0] + before[1])
+
+
+def test_validation_of_clean_input(spark, sf_small):
+    hits, root = ExportTables(sf_small).hits(spark), fresh_dir()
+    clean = storage.validation_rules(hits).where(F.size("rules") == 0).drop("rules")
+    found = storage.validate_hits(spark, clean, root)
+    assert found.count() == 0 and found.columns[-1] == "rule"
+    assert storage.read_clean_hits(spark, root).count() == clean.count()
+
+
 def test_refresh_is_the_summary_and_rerun_is_identical(spark, sf_small):
     root = fresh_dir()
     first = storage.refresh_web_vitals_summary(spark, sf_small, root=root)

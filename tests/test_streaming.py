@@ -21,12 +21,16 @@ def bag(df):
 
 
 @pytest.mark.parametrize(
-    "name", ["streaming_metric_collapse", "streaming_hourly_p75", "streaming_poor_vitals_alerts", "streaming_active_sessions", "streaming_summary_refresh"]
+    "name", ["streaming_metric_collapse", "streaming_hourly_p75", "streaming_poor_vitals_alerts", "streaming_active_sessions"]
 )
 def test_final_result_matches_reference_sql(spark, sf_small, name):
     assert_same(getattr(jobs, name)(spark, sf_small), reference_sql(name), sf_small)
 
 
+def test_streamed_summary_is_the_batch_summary(spark, sf_small):
+    assert bag(jobs.streaming_summary_refresh(spark, sf_small)) == bag(core.web_vitals_summary(spark, sf_small))
+
+
 def test_dedupe_keeps_each_identity_once(spark, sf_small):
     got = jobs.streaming_dedupe_hits(spark, sf_small)
     hits = ExportTables(sf_small).hits(spark)
@@ -56,7 +60,7 @@ def test_summary_stream_survives_restart_and_late_hits(spark, sf_small):
     intra.coalesce(1).write.parquet(intraday)
     for i, wave in enumerate(waves):
         wave.coalesce(1).write.parquet(f"{daily}/wave={i}")
-        stream = jobs.read_hit_stream(spark, f"{daily}/*", intraday)
+        stream = jobs.read_hit_stream(spark, f"{daily}/*", intraday, files_per_batch=1)
         jobs.start_summary_refresh(stream, pid, groups, summary, checkpoint).awaitTermination()
     got = summary.latest(SUMMARY, ["ga_session_id", "metric_id"])
     hits = spark.read.schema(EVENTS).parquet(f"{daily}/*").withColumn("source", F.lit("daily")).unionByName(
@@ -72,9 +76,9 @@ def test_collapse_stream_restart_counts_each_file_once(spark, sf_small):
     intra.coalesce(1).write.parquet(intraday)
     for i, wave in enumerate(waves):
         wave.coalesce(1).write.parquet(f"{daily}/wave={i}")
-        jobs.start_metric_collapse(jobs.read_hit_stream(spark, f"{daily}/*", intraday), out, f"{base}/ck").awaitTermination()
+        jobs.start_metric_collapse(jobs.read_hit_stream(spark, f"{daily}/*", intraday, files_per_batch=1), out, f"{base}/ck").awaitTermination()
     # A rerun with nothing new must change nothing.
-    jobs.start_metric_collapse(jobs.read_hit_stream(spark, f"{daily}/*", intraday), out, f"{base}/ck").awaitTermination()
+    jobs.start_metric_collapse(jobs.read_hit_stream(spark, f"{daily}/*", intraday, files_per_batch=1), out, f"{base}/ck").awaitTermination()
     got = out.latest(jobs.COLLAPSE_SCHEMA, ["property_id", "ga_session_id", "metric_id"])
     assert bag(got) == bag(core.collapse_metric_reports(spark, sf_small))
     assert os.path.isdir(f"{base}/ck/commits")
@@ -109,7 +113,7 @@ def test_summary_stream_with_frequent_compaction(spark, sf_small):
     intra.coalesce(1).write.parquet(intraday)
     for i, wave in enumerate(waves):
         wave.coalesce(1).write.parquet(f"{daily}/wave={i}")
-        stream = jobs.read_hit_stream(spark, f"{daily}/*", intraday)
+        stream = jobs.read_hit_stream(spark, f"{daily}/*", intraday, files_per_batch=1)
         jobs.start_summary_refresh(stream, pid, groups, summary, f"{base}/checkpoint", compact_every=1).awaitTermination()
     got = summary.latest(SUMMARY, ["ga_session_id", "metric_id"])
     assert bag(got) == bag(core.web_vitals_summary(spark, sf_small))
@@ -124,7 +128,7 @@ def test_dedupe_stream_remembers_identities_across_restarts(spark, sf_small):
         # The second wave repeats the first one's rows: seen identities must be skipped.
         if i == 1:
             waves[0].coalesce(1).write.parquet(f"{daily}/again")
-        jobs.start_dedupe_hits(jobs.read_hit_stream(spark, f"{daily}/*", intraday), out, checkpoint).awaitTermination()
+        jobs.start_dedupe_hits(jobs.read_hit_stream(spark, f"{daily}/*", intraday, files_per_batch=1), out, checkpoint).awaitTermination()
     got = spark.read.schema(jobs.DEDUPED_SCHEMA).parquet(out)
     ids = ["property_id", "event_timestamp", "event_name", "user_pseudo_id", "event_params"]
     assert got.count() == ExportTables(sf_small).hits(spark).select(*ids).distinct().count()

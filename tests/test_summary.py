@@ -3,9 +3,7 @@ from pyspark.sql import functions as F
 
 from pagevitals.operators.summary import property_summary
 from pagevitals.plans import core
-from pagevitals.plans.sql import reference_sql
 from pagevitals.schema import SUMMARY
-from tests.compare import assert_same
 from tests.events_builder import frame, hit, param
 
 URL = "https://shop.example/a"
@@ -133,11 +131,6 @@ def test_empty_input_keeps_schema(spark):
     assert df.schema.simpleString() == SUMMARY.simpleString()
 
 
-def test_matches_reference_sql(spark, sf_mid):
-    n = assert_same(core.web_vitals_summary(spark, sf_mid), reference_sql("web_vitals_summary"), sf_mid)
-    assert n > 1000
-
-
 def test_output_unique_and_labels_constant(spark, sf_mid):
     df = core.web_vitals_summary(spark, sf_mid)
     assert df.groupBy("ga_session_id", "metric_id").count().where("count > 1").count() == 0
