@@ -99,7 +99,10 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     order = np.argsort(-lengths, kind="stable")
     sequence, offset = np.full(len(lengths), -1, np.int64), np.zeros(len(lengths), np.int64)
     large = order[(lengths[order] < capacity) & (lengths[order] > capacity // 8)]
-    groups = [g for g in np.array_split(large, min(GROUPS, len(large))) if len(g)] if len(large) else []
+    # Groups that round to the same length are one.
+    starts = np.unique(np.arange(0, len(large), max(1, -(-len(large) // GROUPS))))
+    starts = starts[np.append(True, np.diff(lengths[large[starts]]) != 0)] if len(large) else starts
+    groups = np.split(large, starts[1:]) if len(large) else []
     free: list[int] = []
 
     def put(piece: int, at: int) -> None:
