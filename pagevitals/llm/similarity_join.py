@@ -93,10 +93,13 @@ def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words
 
     def keep_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(member_bits.value, _short_keys(batch["key"].to_pylist()))))
+            batch = batch.filter(pa.array(may_hold(member_bits.value, _short_keys(batch["key"].to_pylist()))))
+            firsts = [f.values.to_numpy() for f in batch["first"]]
+            shared = [f[may_hold(gram_bits.value, f)].tobytes() for f in firsts]
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["n_shingles"], pa.array([f[-1] for f in firsts], pa.int64()), pa.array(shared, pa.binary()), batch["spread"]], ["key", "n_shingles", "last", "shared", "spread"])
 
-    outlines = described.where("n_shingles > 0").select("key", "n_shingles", "first", "spread")
-    outlines = outlines.mapInArrow(keep_members, outlines.schema).groupBy("key").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"), F.first("spread").alias("spread"))
+    outlines = described.where("n_shingles > 0").select("key", "n_shingles", "first", "spread").mapInArrow(keep_members, "key binary, n_shingles long, last long, shared binary, spread binary")
+    outlines = outlines.groupBy("key").agg(*(F.first(c).alias(c) for c in ("n_shingles", "last", "shared", "spread")))
 
     def find_partners(table: pa.Table) -> pa.Table:
         return _partners(table, percent)
@@ -204,12 +207,13 @@ class _Tile(NamedTuple):
     spread: np.ndarray
 
 
-def _lay_out(table: pa.Table, firsts: list[np.ndarray], size: np.ndarray, spread: np.ndarray) -> _Tile:
+def _lay_out(table: pa.Table, firsts: list[np.ndarray], size: np.ndarray, last: np.ndarray, spread: np.ndarray, percent: int) -> _Tile:
+    """Sort the sets by size; `firsts` may leave out first n-grams that no other set has."""
     order = np.lexsort((table["key"].to_numpy(), size))
-    firsts = [firsts[i] for i in order]
     same = table["a"][0] == table["b"][0]
     tile = np.arange(len(order)) if same else table["tile"].to_numpy()[order]
-    return _Tile(order, tile, size[order], np.array([len(f) for f in firsts]), np.array([f[-1] for f in firsts]), _shared_first(firsts), spread[order])
+    first = np.array([_prefix(n, percent) for n in size[order].tolist()])
+    return _Tile(order, tile, size[order], first, last[order], _shared_first([firsts[i] for i in order]), spread[order])
 
 
 def _candidates(t: _Tile, i: int, percent: int, open_: np.ndarray) -> np.ndarray:
@@ -226,7 +230,9 @@ def _candidates(t: _Tile, i: int, percent: int, open_: np.ndarray) -> np.ndarray
 
 def _partners(table: pa.Table, percent: int) -> pa.Table:
     """The sets that have a possible partner, with their cell."""
-    t = _lay_out(table, [np.array(f.values) for f in table["first"]], table["n_shingles"].to_numpy(), np.stack([np.frombuffer(s, np.int32) for s in table["spread"].to_pylist()]))
+    firsts = [np.frombuffer(g, np.int64) for g in table["shared"].to_pylist()]
+    spread = np.stack([np.frombuffer(s, np.int32) for s in table["spread"].to_pylist()])
+    t = _lay_out(table, firsts, table["n_shingles"].to_numpy(), table["last"].to_numpy(), spread, percent)
     found = np.zeros(len(t.size), bool)
     for i in range(1, len(found)):
         others = _candidates(t, i, percent, np.ones(len(found), bool))
@@ -238,7 +244,8 @@ def _partners(table: pa.Table, percent: int) -> pa.Table:
 def _verify(table: pa.Table, percent: int) -> pa.Table:
     """Links that join all similar sets of two tiles of a cell."""
     sets = [np.frombuffer(g, np.int64) for g in table["grams"].to_pylist()]
-    t = _lay_out(table, [s[: _prefix(len(s), percent)] for s in sets], np.array([len(s) for s in sets]), np.stack([_spread(s) for s in sets]))
+    firsts = [s[: _prefix(len(s), percent)] for s in sets]
+    t = _lay_out(table, firsts, np.array([len(s) for s in sets]), np.array([f[-1] for f in firsts]), np.stack([_spread(s) for s in sets]), percent)
     keys, cells, cell = table["key"].to_pylist(), [set(c) for c in table["cells"].to_pylist()], table["cell"][0].as_py()
     group, links = np.arange(len(sets)), []
     for i in range(1, len(sets)):
