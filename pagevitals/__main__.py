@@ -40,7 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("refresh", help="rebuild one property's stored summary")
-    p.add_argument("--data", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with the export tables")
+    source.add_argument("--validated", help="root of a `validate` run: use its clean hits")
     p.add_argument("--property", required=True)
     p.add_argument("--table", required=True)
 
@@ -69,7 +71,9 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pagevitals-{args.command}").getOrCreate()
-    if args.command == "refresh":
+    if args.command == "refresh" and args.validated:
+        storage.refresh_from_clean(spark, args.validated, args.property, args.table)
+    elif args.command == "refresh":
         storage.refresh_web_vitals_summary(spark, args.data, args.property, args.table)
     elif args.command == "refresh-all":
         storage.refresh_all_properties(spark, args.data, args.root)

@@ -85,10 +85,15 @@ def _identity_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 def daily_intraday_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per property and day, intraday hits that duplicate a daily-shard hit."""
+    """Per property and day, intraday hits that duplicate a daily-shard hit.
+
+    Daily hits are first matched to the few intraday ones by a hash of their
+    identity, so that only likely partners are shuffled with their parameters.
+    """
     tables = ExportTables(data_dir)
     intraday = tables.intraday(spark).withColumn("day", F.regexp_replace("table_suffix", "^intraday_", ""))
-    daily_ids = tables.daily(spark).select(*HIT_IDENTITY).distinct()
+    identity = F.xxhash64(*HIT_IDENTITY).alias("_identity")
+    daily_ids = tables.daily(spark).select(*HIT_IDENTITY, identity).join(intraday.select(identity).distinct(), "_identity", "left_semi")
     shared = _identity_match(intraday.alias("i"), daily_ids.alias("d"), "left_semi")
     per_day = intraday.groupBy("property_id", "day").agg(F.count(F.lit(1)).alias("n_intraday"))
     shared_per_day = shared.groupBy("property_id", "day").agg(F.count(F.lit(1)).alias("n_shared"))

@@ -15,17 +15,17 @@ from pagevitals.operators.extract import int_param, string_param
 from pagevitals.sources.export import ExportTables
 
 GAP_MICROS = 30 * 60 * 1_000_000
-BUCKET_MICROS = 60 * 60 * 1_000_000
 
 
 def _lenient_flag(params: str = "event_params") -> F.Column:
-    """Engagement flag: double, else int, else text read as a number (NULL if not one)."""
-    first = F.try_element_at(F.filter(params, lambda e: e["key"] == F.lit("session_engaged")), F.lit(1))["value"]
-    return F.coalesce(
-        first["double_value"],
-        first["int_value"].cast("double"),
-        F.trim(first["string_value"]).try_cast("decimal(38,9)").cast("double"),
-    )
+    """The largest engagement flag: double, else int, else text read as a number (NULL if none is one)."""
+
+    def number(entry: F.Column) -> F.Column:
+        value = entry["value"]
+        text = F.trim(value["string_value"]).try_cast("decimal(38,9)").cast("double")
+        return F.coalesce(value["double_value"], value["int_value"].cast("double"), text)
+
+    return F.array_max(F.transform(F.filter(params, lambda e: e["key"] == F.lit("session_engaged")), number))
 
 
 def sessions_by_browser(hits: DataFrame) -> DataFrame:
@@ -128,64 +128,27 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_hits(hits: DataFrame) -> DataFrame:
     """Sessions of each browser's hits, cut where a hit follows the previous by over 30 minutes.
 
-    A browser's timeline is cut into hour buckets so no single window task
-    holds a whole busy browser: gaps are found within each bucket, then bucket
-    summaries (one row per browser-hour) stitch pieces across bucket edges into
-    numbered sessions.
+    No such pause fits within one half hour, so hits are first summed up per
+    browser, half hour and client session id, combined before the shuffle.  Only
+    these spans are put in order per browser: a session starts where a span begins
+    over 30 minutes after every earlier one has ended.
     """
-    hits = hits.where(F.col("user_pseudo_id").isNotNull())
-    rows = hits.select(
-        "property_id",
-        "user_pseudo_id",
-        "event_timestamp",
-        F.floor(F.col("event_timestamp") / F.lit(BUCKET_MICROS)).alias("bucket"),
-        int_param("event_params", "ga_session_id").alias("sid"),
-    )
-    browser_bucket = ["property_id", "user_pseudo_id", "bucket"]
-    in_bucket = Window.partitionBy(*browser_bucket).orderBy("event_timestamp")
-    gap = F.col("event_timestamp") - F.lag("event_timestamp").over(in_bucket)
-    marked = rows.withColumn("_new", F.when(gap.isNull() | (gap > GAP_MICROS), 1).otherwise(0))
-    pieces = marked.withColumn(
-        "local_no", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    piece_stats = pieces.groupBy(*browser_bucket, "local_no").agg(
-        F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end"), F.count(F.lit(1)).alias("n")
-    )
-    bucket_stats = piece_stats.groupBy(*browser_bucket).agg(
-        F.min("start").alias("first_ts"), F.max("end").alias("last_ts"), F.max("local_no").alias("n_local")
-    )
-    by_browser = Window.partitionBy("property_id", "user_pseudo_id").orderBy("bucket")
-    prev_last = F.lag("last_ts").over(by_browser)
-    continues = F.when(prev_last.isNotNull() & (F.col("first_ts") - prev_last <= GAP_MICROS), 1).otherwise(0)
-    offsets = bucket_stats.withColumn("_cont", continues).withColumn("_fresh", F.col("n_local") - F.col("_cont"))
-    offsets = offsets.withColumn(
-        "_before", F.sum("_fresh").over(by_browser.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*browser_bucket, "_cont", F.coalesce("_before", F.lit(0)).alias("_before"))
-    session_no = (F.col("_before") + F.col("local_no") - F.col("_cont")).cast("int")
-
-    numbered = piece_stats.join(offsets, browser_bucket).withColumn("session_no", session_no)
-    sessions = numbered.groupBy("property_id", "user_pseudo_id", "session_no").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n_events")
-    )
-    client_ids = (
-        pieces.where(F.col("sid").isNotNull())
-        .select(*browser_bucket, "local_no", "sid")
-        .distinct()
-        .join(offsets, browser_bucket)
-        .withColumn("session_no", session_no)
-        .groupBy("property_id", "user_pseudo_id", "session_no")
-        .agg(F.count_distinct("sid").alias("n_client_ids"))
-    )
-    out = sessions.join(client_ids, ["property_id", "user_pseudo_id", "session_no"], "left")
-    return out.select(
-        "property_id",
-        "user_pseudo_id",
-        "session_no",
-        C.micros_to_timestamp("start").alias("started_at"),
-        C.micros_to_timestamp("end").alias("ended_at"),
-        F.col("n_events").cast("long").alias("n_events"),
-        F.coalesce("n_client_ids", F.lit(0)).cast("long").alias("n_client_ids"),
+    browser = ["property_id", "user_pseudo_id"]
+    spans = (
+        hits.where(F.col("user_pseudo_id").isNotNull())
+        .groupBy(*browser, F.floor(F.col("event_timestamp") / F.lit(GAP_MICROS)).alias("half_hour"), int_param("event_params", "ga_session_id").alias("sid"))
+        .agg(F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end"), F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy(*browser).orderBy("start", "end", "sid")
+    latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(latest_end.isNull() | (F.col("start") - latest_end > GAP_MICROS), 1).otherwise(0)
+    session_no = F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = spans.withColumn("_starts", starts).withColumn("session_no", session_no.cast("int"))
+    return numbered.groupBy(*browser, "session_no").agg(
+        C.micros_to_timestamp(F.min("start")).alias("started_at"),
+        C.micros_to_timestamp(F.max("end")).alias("ended_at"),
+        F.sum("n").alias("n_events"),
+        F.count_distinct("sid").alias("n_client_ids"),
     )
 
 

@@ -165,10 +165,11 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
     """Bring a stored summary up to date after shards were added, replaced or removed.
 
     `changed` lists the affected table suffixes; by default they are found by
-    comparing shard fingerprints with those the stored version was built from.
-    Every session seen in a changed shard, before or after the change, is
-    recomputed from all shards; only the day partitions holding old or new
-    rows of those sessions are rewritten, and days left empty disappear.
+    comparing the fingerprints of all shards with those the stored version was
+    built from.  Every session seen in a changed shard, before or after the
+    change, is recomputed from the shards that hold it, which the stored session
+    index tells; no other shard is read.  Only the day partitions holding old or
+    new rows of those sessions are rewritten, and days left empty disappear.
     """
     pid = parse_property_id(str(property_id))
     scoped = hits.where(F.col("property_id") == F.lit(pid))
@@ -176,11 +177,12 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
     manifest = table.manifest()
     if manifest is None:
         return refresh_summary(spark, hits, pid, root)
-    current_prints = shard_fingerprints(scoped)
+    before = manifest.get("shards", [])
     if changed is None:
-        before = {(s["source"], s["table_suffix"]): (s["n"], s["h"]) for s in manifest.get("shards", [])}
-        after = {(s["source"], s["table_suffix"]): (s["n"], s["h"]) for s in current_prints}
-        changed = sorted({k[1] for k in set(before) | set(after) if before.get(k) != after.get(k)})
+        current_prints = shard_fingerprints(scoped)
+        changed = sorted({s["table_suffix"] for s in [*before, *current_prints] if s not in before or s not in current_prints})
+    else:
+        current_prints = [s for s in before if s["table_suffix"] not in changed] + shard_fingerprints(scoped.where(F.col("table_suffix").isin(*changed)))
     if not changed:
         return table.read()
 
@@ -190,14 +192,13 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
         if store.exists(spark, manifest["session_index"])
         else spark.createDataFrame([], index_schema)
     )
-    new_index = session_index(scoped)
-    touched = (
-        old_index.where(F.col("table_suffix").isin(*changed))
-        .select("ga_session_id")
-        .unionByName(new_index.where(F.col("table_suffix").isin(*changed)).select("ga_session_id"))
-        .distinct()
-    )
-    extracted = extract_event_params(scoped).join(touched, "ga_session_id", "left_semi")
+    in_changed = F.col("table_suffix").isin(*changed)
+    index_root = new_run_folder(spark, "session-index")
+    old_index.where(~in_changed).unionByName(session_index(scoped.where(in_changed))).write.parquet(index_root)
+    new_index = spark.read.schema(index_schema).parquet(index_root)
+    touched = old_index.where(in_changed).unionByName(new_index.where(in_changed)).select("ga_session_id").distinct()
+    holding = [r["table_suffix"] for r in new_index.join(touched, "ga_session_id", "left_semi").select("table_suffix").distinct().collect()]
+    extracted = extract_event_params(scoped.where(F.col("table_suffix").isin(*holding))).join(touched, "ga_session_id", "left_semi")
     touched_groups = materialize(collapse_reports(extracted))
     fresh = with_event_day(summarize_groups(touched_groups).select(*S.SUMMARY_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     old_rows = table.read()
@@ -205,8 +206,6 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
     days = [str(r["event_day"]) for r in old_touched_days.unionByName(fresh.select("event_day")).distinct().collect()]
     kept = table.read(days).join(touched, "ga_session_id", "left_anti")
     rewritten = kept.unionByName(fresh.select(*kept.columns))
-    index_root = new_run_folder(spark, "session-index")
-    new_index.write.parquet(index_root)
     table.replace_days(
         rewritten,
         days,
@@ -381,39 +380,32 @@ DEDUPED_STORED = S.T.StructType(
 )
 
 
+DEDUPED_COLUMNS = (
+    "source", "table_suffix", "property_id", "event_date", "event_timestamp", "event_name", "user_pseudo_id",
+    "event_params", "device", "geo", "traffic_source", "ecommerce",
+)
+
+
 def dedupe_hits(hits: DataFrame) -> DataFrame:
     """One row per distinct hit, preferring the daily copy over an intraday one.
 
-    Rows are grouped on the hit identity (NULL equal to NULL); the smallest
-    (source rank, remaining columns) wins, so daily rows beat intraday ones
-    and the choice is deterministic.  Grouping combines copies map-side, so
-    a large group of copies shrinks before the shuffle.
+    Hits are first counted per hash of their identity, a shuffle of small rows.
+    One alone under its hash is kept as it is.  Only the others are grouped on the
+    identity (NULL equal to NULL); the smallest (source rank, remaining columns)
+    wins, so daily rows beat intraday ones and the choice is deterministic.
     """
     rest = ["table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce"]
+    hashed = hits.withColumn("_identity", F.xxhash64(*HIT_IDENTITY))
+    repeated = hashed.groupBy("_identity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_identity")
+    single = hashed.join(repeated, "_identity", "left_anti")
     rank = F.when(F.col("source") == "daily", 0).otherwise(1)
-    picked = hits.groupBy(*HIT_IDENTITY).agg(F.min(F.struct(rank.alias("_r"), "source", *rest)).alias("k"))
-    return picked.select(
-        F.col("k.source").alias("source"),
-        F.col("k.table_suffix").alias("table_suffix"),
-        "property_id",
-        F.col("k.event_date").alias("event_date"),
-        "event_timestamp",
-        "event_name",
-        "user_pseudo_id",
-        "event_params",
-        F.col("k.device").alias("device"),
-        F.col("k.geo").alias("geo"),
-        F.col("k.traffic_source").alias("traffic_source"),
-        F.col("k.ecommerce").alias("ecommerce"),
-    )
+    picked = hashed.join(repeated, "_identity", "left_semi").groupBy(*HIT_IDENTITY).agg(F.min(F.struct(rank.alias("_r"), "source", *rest)).alias("k"))
+    chosen = picked.select(*HIT_IDENTITY, "k.source", *[f"k.{c}" for c in rest])
+    return single.select(*DEDUPED_COLUMNS).unionByName(chosen.select(*DEDUPED_COLUMNS))
 
 
 def dedupe_export_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one row per distinct hit and read the stored table back."""
     target = root or new_run_folder(spark, "deduped")
     dedupe_hits(ExportTables(data_dir).hits(spark)).write.partitionBy("property_id").parquet(target)
-    out = spark.read.schema(DEDUPED_STORED).parquet(target)
-    return out.select(
-        "source", "table_suffix", "property_id", "event_date", "event_timestamp", "event_name", "user_pseudo_id",
-        "event_params", "device", "geo", "traffic_source", "ecommerce",
-    )
+    return spark.read.schema(DEDUPED_STORED).parquet(target).select(*DEDUPED_COLUMNS)

@@ -144,7 +144,10 @@ def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, w in HISTOGRAM_BIN_WIDTHS.items():
         width = F.when(F.col("metric_name") == name, F.lit(w)).otherwise(width)
     raw = C.raw_metric("metric_name", "metric_value")
-    binned = rows.select("property_id", "metric_name", (F.floor(raw / width) * width).alias("bin_start"))
+    # `floor` returns a bigint, in which the largest values would share a bin.
+    nearest = F.rint(raw / width)
+    bin_no = nearest - F.when(nearest > raw / width, 1.0).otherwise(0.0)
+    binned = rows.select("property_id", "metric_name", (bin_no * width).alias("bin_start"))
     return binned.groupBy("property_id", "metric_name", "bin_start").agg(F.count(F.lit(1)).alias("n_values"))
 
 

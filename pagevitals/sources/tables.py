@@ -264,18 +264,24 @@ class ChangelogTable:
         """Write the newest row per key up to `upto_epoch` as a new base, then commit it.
 
         Readers then skip every epoch the base covers, so reading stays
-        proportional to the live keys plus recent epochs.  Nothing is deleted.
+        proportional to the live keys plus recent epochs.  A base is sorted by
+        key, so that filters on its first columns skip files.  Nothing is deleted,
+        and a base that a stopped batch has committed already is kept.
         """
-        rows = self.read_all(schema).where(F.col("epoch") <= F.lit(int(upto_epoch)))
-        newest = rows.groupBy(*key).agg(F.max("epoch").alias("_top"))
-        cond = [rows[k].eqNullSafe(newest[k]) for k in key] + [rows["epoch"] == newest["_top"]]
+        if exists(self.spark, f"{self.bases}/{int(upto_epoch):012d}"):
+            return
+        rows = newest_rows(self.read_all(schema).where(F.col("epoch") <= F.lit(int(upto_epoch))), key)
         folder = f"{self.root}/base={int(upto_epoch):012d}-{uuid.uuid4().hex[:8]}"
-        rows.join(newest, cond, "left_semi").write.parquet(folder)
+        rows.repartitionByRange(*key).sortWithinPartitions(*key).write.parquet(folder)
         write_text(self.spark, f"{self.bases}/{int(upto_epoch):012d}", folder)
 
     def latest(self, schema: T.StructType, key: list[str]) -> DataFrame:
         """The row of each key from the newest epoch that wrote it."""
-        rows = self.read_all(schema)
-        newest = rows.groupBy(*key).agg(F.max("epoch").alias("_top"))
-        cond = [rows[k].eqNullSafe(newest[k]) for k in key] + [rows["epoch"] == newest["_top"]]
-        return rows.join(newest, cond, "left_semi").select(*[f.name for f in schema.fields])
+        return newest_rows(self.read_all(schema), key).select(*[f.name for f in schema.fields])
+
+
+def newest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row of each key with the highest epoch; a null key equals a null."""
+    newest = rows.groupBy(*key).agg(F.max("epoch").alias("_top"))
+    cond = [rows[k].eqNullSafe(newest[k]) for k in key] + [rows["epoch"] == newest["_top"]]
+    return rows.join(newest, cond, "left_semi")

@@ -31,7 +31,7 @@ from pagevitals.operators.percentiles import nearest_rank
 from pagevitals.operators.summary import materialize, summarize_groups
 from pagevitals.plans.audits import HIT_IDENTITY
 from pagevitals.sources.export import DAILY, INTRADAY, ExportTables, default_property_id, read_vital_thresholds
-from pagevitals.sources.tables import ChangelogTable
+from pagevitals.sources.tables import ChangelogTable, newest_rows
 
 HOUR = 3600
 QUARTER_HOUR = 900
@@ -80,6 +80,20 @@ def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], No
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
 
 
+COMPACT_EVERY = 20
+
+
+def _latest_rows(out: ChangelogTable, schema: T.StructType, key: list[str], compact_every: int) -> Callable[[DataFrame, int], None]:
+    """A sink that keeps the newest row per key, compacted every `compact_every` batches (0: never)."""
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        out.write_epoch(batch, epoch_id)
+        if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+            out.compact(schema, key, epoch_id)
+
+    return sink
+
+
 # Metric collapse ---------------------------------------------------------
 
 COLLAPSE_SCHEMA = T.StructType(
@@ -96,6 +110,7 @@ COLLAPSE_SCHEMA = T.StructType(
         T.StructField("session_revenue", T.DoubleType()),
     ]
 )
+MEASUREMENT_KEY = ["property_id", "ga_session_id", "metric_id"]
 
 GROUP_SCHEMA = T.StructType(
     COLLAPSE_SCHEMA.fields
@@ -125,9 +140,9 @@ def collapse_stream(hits: DataFrame) -> DataFrame:
     )
 
 
-def start_metric_collapse(hits: DataFrame, out: ChangelogTable, checkpoint: str) -> StreamingQuery:
+def start_metric_collapse(hits: DataFrame, out: ChangelogTable, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the measurement table current: each batch rewrites the measurements it changed."""
-    return _run(collapse_stream(hits).select(*COLLAPSED_COLUMNS), checkpoint, out.write_epoch)
+    return _run(collapse_stream(hits).select(*COLLAPSED_COLUMNS), checkpoint, _latest_rows(out, COLLAPSE_SCHEMA, MEASUREMENT_KEY, compact_every))
 
 
 def streaming_metric_collapse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -135,7 +150,7 @@ def streaming_metric_collapse(spark: SparkSession, data_dir: str, root: str | No
     root = root or new_run_folder(spark, "stream-collapse")
     out = ChangelogTable(spark, f"{root}/measurements")
     start_metric_collapse(read_hit_stream(spark, *stream_paths(data_dir)), out, f"{root}/checkpoint").awaitTermination()
-    return out.latest(COLLAPSE_SCHEMA, ["property_id", "ga_session_id", "metric_id"])
+    return out.latest(COLLAPSE_SCHEMA, MEASUREMENT_KEY)
 
 
 # Hourly p75 ----------------------------------------------------------------
@@ -149,17 +164,18 @@ VALUE_COUNT_SCHEMA = T.StructType(
         T.StructField("c", T.LongType()),
     ]
 )
+VALUE_COUNT_KEY = ["property_id", "metric_name", "window_start", "value"]
 
 
-def start_hourly_value_counts(hits: DataFrame, out: ChangelogTable, checkpoint: str) -> StreamingQuery:
+def start_hourly_value_counts(hits: DataFrame, out: ChangelogTable, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Count each distinct metric value per site, metric and UTC hour as hits arrive.
 
     Exact percentiles need every value; counting distinct values keeps the
     state to one entry per (hour, value), and late hits update old hours.
     """
     rows = _metric_hits(hits).withColumn("window_start", _floor_time(F.col("ts"), HOUR))
-    counts = rows.groupBy("property_id", "metric_name", "window_start", "value").agg(F.count(F.lit(1)).alias("c"))
-    return _run(counts, checkpoint, out.write_epoch)
+    counts = rows.groupBy(*VALUE_COUNT_KEY).agg(F.count(F.lit(1)).alias("c"))
+    return _run(counts, checkpoint, _latest_rows(out, VALUE_COUNT_SCHEMA, VALUE_COUNT_KEY, compact_every))
 
 
 def streaming_hourly_p75(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -167,7 +183,7 @@ def streaming_hourly_p75(spark: SparkSession, data_dir: str, root: str | None =
     root = root or new_run_folder(spark, "stream-hourly")
     out = ChangelogTable(spark, f"{root}/value_counts")
     start_hourly_value_counts(read_hit_stream(spark, *stream_paths(data_dir)), out, f"{root}/checkpoint").awaitTermination()
-    counts = out.latest(VALUE_COUNT_SCHEMA, ["property_id", "metric_name", "window_start", "value"])
+    counts = out.latest(VALUE_COUNT_SCHEMA, VALUE_COUNT_KEY)
     p = nearest_rank(counts, ["property_id", "metric_name", "window_start"], "value", weight="c")
     return p.select("property_id", "metric_name", "window_start", "n_values", "p75")
 
@@ -184,6 +200,7 @@ WINDOW_SCHEMA = T.StructType(
     ]
 )
 
+WINDOW_KEY = ["property_id", "metric_name", "window_start"]
 ALERT_MIN_VALUES = 20
 ALERT_POOR_SHARE = 0.25
 
@@ -194,7 +211,9 @@ def _alerting(windows: DataFrame) -> DataFrame:
     ).withColumn("poor_share", F.col("n_poor") / F.col("n_values"))
 
 
-def start_poor_vitals_alerts(hits: DataFrame, thresholds: DataFrame, windows_out: ChangelogTable, alerts_out: ChangelogTable, checkpoint: str) -> StreamingQuery:
+def start_poor_vitals_alerts(
+    hits: DataFrame, thresholds: DataFrame, windows_out: ChangelogTable, alerts_out: ChangelogTable, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Count poor hits per 15-minute window and emit each alerting window once.
 
     The threshold table (one row per metric) joins the stream as a static
@@ -207,13 +226,14 @@ def start_poor_vitals_alerts(hits: DataFrame, thresholds: DataFrame, windows_out
     windows = rows.groupBy("property_id", "metric_name", _floor_time(F.col("ts"), QUARTER_HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_values"), F.count_if(F.col("value") > F.col("poor_above")).alias("n_poor")
     )
-    key = ["property_id", "metric_name", "window_start"]
+    keep_window = _latest_rows(windows_out, WINDOW_SCHEMA, WINDOW_KEY, compact_every)
+    keep_alert = _latest_rows(alerts_out, ALERT_SCHEMA, WINDOW_KEY, compact_every)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        windows_out.write_epoch(batch, epoch_id)
-        seen = alerts_out.read_all(ALERT_SCHEMA).where(F.col("epoch") < F.lit(int(epoch_id))).select(*key)
-        fresh = _alerting(batch).join(seen, key, "left_anti")
-        alerts_out.write_epoch(fresh.select(*ALERT_SCHEMA.fieldNames()), epoch_id)
+        keep_window(batch, epoch_id)
+        seen = alerts_out.read_all(ALERT_SCHEMA).where(F.col("epoch") < F.lit(int(epoch_id))).select(*WINDOW_KEY)
+        fresh = _alerting(batch).join(seen, WINDOW_KEY, "left_anti")
+        keep_alert(fresh.select(*ALERT_SCHEMA.fieldNames()), epoch_id)
 
     return _run(windows, checkpoint, sink)
 
@@ -234,7 +254,7 @@ def streaming_poor_vitals_alerts(spark: SparkSession, data_dir: str, root: str |
     alerts_out = ChangelogTable(spark, f"{root}/alerts")
     query = start_poor_vitals_alerts(read_hit_stream(spark, *stream_paths(data_dir)), thresholds, windows_out, alerts_out, f"{root}/checkpoint")
     query.awaitTermination()
-    latest = windows_out.latest(WINDOW_SCHEMA, ["property_id", "metric_name", "window_start"])
+    latest = windows_out.latest(WINDOW_SCHEMA, WINDOW_KEY)
     return _alerting(latest).select("property_id", "metric_name", "window_start", "n_values", "n_poor", "poor_share")
 
 
@@ -249,9 +269,10 @@ ACTIVITY_SCHEMA = T.StructType(
         T.StructField("c", T.LongType()),
     ]
 )
+ACTIVITY_KEY = ["property_id", "window_start", "user_pseudo_id", "ga_session_id"]
 
 
-def start_active_sessions(hits: DataFrame, out: ChangelogTable, checkpoint: str) -> StreamingQuery:
+def start_active_sessions(hits: DataFrame, out: ChangelogTable, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Count hits per five-minute window, browser and client session as they arrive.
 
     Exact distinct counts cannot be kept by a streaming aggregate, so the
@@ -264,8 +285,8 @@ def start_active_sessions(hits: DataFrame, out: ChangelogTable, checkpoint: str)
         "user_pseudo_id",
         int_param("event_params", "ga_session_id").alias("ga_session_id"),
     )
-    counts = rows.groupBy("property_id", "window_start", "user_pseudo_id", "ga_session_id").agg(F.count(F.lit(1)).alias("c"))
-    return _run(counts, checkpoint, out.write_epoch)
+    counts = rows.groupBy(*ACTIVITY_KEY).agg(F.count(F.lit(1)).alias("c"))
+    return _run(counts, checkpoint, _latest_rows(out, ACTIVITY_SCHEMA, ACTIVITY_KEY, compact_every))
 
 
 def streaming_active_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -273,7 +294,7 @@ def streaming_active_sessions(spark: SparkSession, data_dir: str, root: str | No
     root = root or new_run_folder(spark, "stream-active")
     out = ChangelogTable(spark, f"{root}/activity")
     start_active_sessions(read_hit_stream(spark, *stream_paths(data_dir)), out, f"{root}/checkpoint").awaitTermination()
-    latest = out.latest(ACTIVITY_SCHEMA, ["property_id", "window_start", "user_pseudo_id", "ga_session_id"])
+    latest = out.latest(ACTIVITY_SCHEMA, ACTIVITY_KEY)
     return latest.groupBy("property_id", "window_start").agg(
         F.count_distinct("user_pseudo_id").alias("n_users"),
         F.count_distinct("user_pseudo_id", "ga_session_id").alias("n_sessions"),
@@ -287,10 +308,13 @@ def streaming_active_sessions(spark: SparkSession, data_dir: str, root: str | No
 def start_dedupe_hits(hits: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Pass each hit identity once; seen identities live in the checkpointed state.
 
+    The state keeps the SHA-256 of an identity, not its parameter list.  JSON with
+    its nulls written out tells any two identities apart.
     The Parquet file sink commits each batch through its own log, so output is
     written exactly once across restarts.
     """
-    firsts = hits.dropDuplicates(list(HIT_IDENTITY)).select(
+    identity = F.unhex(F.sha2(F.to_json(F.struct(*HIT_IDENTITY), {"ignoreNullFields": "false"}), 256))
+    firsts = hits.withColumn("_identity", identity).dropDuplicates(["_identity"]).select(
         "source", "table_suffix", "property_id", "event_timestamp", "event_name", "user_pseudo_id"
     )
     return firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path)
@@ -320,9 +344,6 @@ def streaming_dedupe_hits(spark: SparkSession, data_dir: str, root: str | None =
 SUMMARY_KEY = ["ga_session_id", "metric_id"]
 
 
-COMPACT_EVERY = 20
-
-
 def start_summary_refresh(
     hits: DataFrame, property_id: int, groups_out: ChangelogTable, summary_out: ChangelogTable, checkpoint: str, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
@@ -332,20 +353,22 @@ def start_summary_refresh(
     sessions it touched, from those sessions' current groups, and rewrites
     their summary rows.  A late first_visit or engagement flag therefore
     relabels the whole session, and a row can move to another day.  Every
-    `compact_every` epochs the group changelog is compacted, so a batch reads
-    the live groups plus recent epochs rather than the whole history.
+    `compact_every` epochs both changelogs are compacted into files sorted by
+    session.  Session ids are start times, so the range that a batch touches lets
+    the scan skip the files and row groups of all other times.
     """
     scoped = hits.where(F.col("property_id") == F.lit(property_id))
-    group_key = ["property_id", "ga_session_id", "metric_id"]
+    keep_groups = _latest_rows(groups_out, GROUP_SCHEMA, MEASUREMENT_KEY, compact_every)
+    keep_summary = _latest_rows(summary_out, S.SUMMARY, SUMMARY_KEY, compact_every)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        groups_out.write_epoch(batch, epoch_id)
+        keep_groups(batch, epoch_id)
         touched = batch.select("property_id", "ga_session_id").distinct()
-        current = materialize(groups_out.latest(GROUP_SCHEMA, group_key).join(touched, ["property_id", "ga_session_id"], "left_semi"))
-        summary_out.write_epoch(summarize_groups(current).select(*S.SUMMARY_COLUMNS), epoch_id)
+        first, last = batch.agg(F.min("ga_session_id"), F.max("ga_session_id")).first()
+        history = groups_out.read_all(GROUP_SCHEMA).where(F.col("ga_session_id").between(first, last))
+        current = materialize(newest_rows(history.join(touched, ["property_id", "ga_session_id"], "left_semi"), MEASUREMENT_KEY))
+        keep_summary(summarize_groups(current).select(*S.SUMMARY_COLUMNS), epoch_id)
         current.unpersist()
-        if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
-            groups_out.compact(GROUP_SCHEMA, group_key, epoch_id)
 
     return _run(collapse_stream(scoped).select(*GROUP_SCHEMA.fieldNames()), checkpoint, sink)
 

@@ -1,8 +1,8 @@
-"""Hand-built cases for revenue de-duplication and name-variant detection (made-up hits)."""
+"""Hand-built cases for audits, sessions and duplicates (made-up hits)."""
 
 import tempfile
 
-from pagevitals.plans import audits, behaviour
+from pagevitals.plans import audits, behaviour, storage, vitals
 from pagevitals.schema import EVENTS
 from tests.events_builder import frame, hit, param
 
@@ -34,3 +34,35 @@ def test_name_variants(spark):
     hits = [hit(i, n, [param("ga_session_id", int_=1)]) for i, n in enumerate(names)]
     got = {(r.event_name, r.matches, r.n_rows) for r in audits.untracked_name_variants(spark, export_folder(spark, hits)).collect()}
     assert got == {(" LCP ", "LCP", 1), ("Lcp", "LCP", 1), ("first_Visit", "first_visit", 1), (None, None, 1), ("purchase\t", "purchase", 1)}
+
+
+def test_engagement_is_any_positive_flag(spark):
+    """A session is engaged if any of its flags says so, also when a hit repeats the key."""
+    sid = param("ga_session_id", int_=1)
+    hits = [
+        hit(0, "page_view", [sid, param("session_engaged", string="yes"), param("session_engaged", string=" 1 ")]),
+        hit(1, "page_view", [sid, param("session_engaged", int_=0), param("session_engaged")], user="u2"),
+    ]
+    got = {r.user_pseudo_id: r.engaged for r in behaviour.session_facts(spark, export_folder(spark, hits)).collect()}
+    assert got == {"u1": True, "u2": False}
+
+
+def test_histogram_has_no_last_bin(spark):
+    def report(t, metric_id, value):
+        return hit(t, "INP", [param("ga_session_id", int_=1), param("metric_id", string=metric_id), param("metric_value", double=value)])
+
+    folder = export_folder(spark, [report(i, f"m{i}", v) for i, v in enumerate([0.0, 24.9, 25.0, -1.0, 1e25, 1e30])])
+    spark.createDataFrame([(1, "site")], "property_id long, display_name string").write.parquet(f"{folder}/site_properties.parquet")
+    bins = {r.bin_start: r.n_values for r in vitals.metric_histogram(spark, folder).collect()}
+    assert bins == {-25.0: 1, 0.0: 2, 25.0: 1, 1e25: 1, 1e30: 1}
+
+
+def test_overlap_counts_intraday_rows_found_in_any_daily_shard(spark):
+    sid = [param("ga_session_id", int_=1)]
+    folder = export_folder(spark, [hit(0, "click", sid), hit(0, "click", sid), hit(5, None, None, suffix="20240102")])
+    late = [hit(t, n, p, suffix="intraday_20240101") for t, n, p in [(0, "click", sid), (0, "click", sid), (5, None, None), (6, "click", sid)]]
+    frame(spark, late).drop("source").write.mode("overwrite").parquet(f"{folder}/intraday_events.parquet")
+    got = [tuple(r) for r in audits.daily_intraday_overlap(spark, folder).collect()]
+    assert got == [(1, "20240101", 4, 2, 3)]
+    rows = storage.dedupe_export_events(spark, folder, f"{folder}/deduped").select("source", "event_name", "event_date").collect()
+    assert sorted(map(tuple, rows), key=str) == [("daily", "click", "20240101"), ("daily", None, "20240102"), ("intraday", "click", "20240101")]

@@ -15,5 +15,7 @@ def test_report_and_refresh_from_the_command_line(spark, sf_small):
     assert main(["report", "daily_active_users", "--data", sf_small, "--out", f"{out}/dau"]) == 0
     assert spark.read.parquet(f"{out}/dau").count() > 0
     assert main(["refresh", "--data", sf_small, "--property", "318406275", "--table", f"{out}/summary"]) == 0
+    assert main(["validate", "--data", sf_small, "--root", f"{out}/checked"]) == 0
+    assert main(["refresh", "--validated", f"{out}/checked", "--property", "318406275", "--table", f"{out}/clean"]) == 0
     with pytest.raises(ValueError):
         main(["refresh", "--data", sf_small, "--property", "31x", "--table", f"{out}/bad"])

@@ -4,6 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pagevitals.plans.behaviour import sessionize_hits
+from pagevitals.sources.export import ExportTables
 from tests.events_builder import T0, frame, hit, param
 
 GAP = 30 * 60 * 1_000_000
@@ -64,3 +65,11 @@ def test_matches_brute_force(spark, timelines):
         .collect()
     }
     assert got == want
+
+
+def test_hits_are_summed_up_before_one_shuffle(spark, sf_small):
+    sessions = sessionize_hits(ExportTables(sf_small).hits(spark))
+    sessions.collect()
+    plan = sessions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 2  # one of each table
+    assert plan.count("Exchange hashpartitioning") == 2  # spans, then sessions

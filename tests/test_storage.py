@@ -10,6 +10,7 @@ from pagevitals.schema import STORED_SUMMARY, SUMMARY_COLUMNS
 from pagevitals.sources import tables as store
 from pagevitals.sources.export import ExportTables
 from tests.compare import assert_same
+from tests.events_builder import frame, hit, param
 
 
 def fresh_dir():
@@ -223,3 +224,19 @@ def test_incremental_refresh_of_a_site_that_had_no_hits(spark, sf_small):
     storage.refresh_summary(spark, hits.where(F.col("property_id") != pid), pid, root)
     got = storage.incremental_refresh(spark, hits, pid, root)
     assert bag(got) == bag(storage.refresh_summary(spark, hits, pid, fresh_dir()))
+
+
+def test_incremental_refresh_reads_only_shards_of_touched_sessions(spark):
+    """A shard that shares no session with the changed one is not read: here it would fail the job."""
+
+    def report(shard, session, value):
+        return hit(0, "LCP", [param("ga_session_id", int_=session), param("metric_id", string=f"m{session}-{shard}"), param("metric_value", double=value)], suffix=shard)
+
+    first = [report("20240101", 1, 1000.0), report("20240102", 1, 1000.0), report("20240103", 2, 1000.0)]
+    root = fresh_dir()
+    storage.refresh_summary(spark, frame(spark, first), 1, root)
+    broken = report("20240103", 2, 1000.0)
+    broken["event_params"] = broken["event_params"] * 2
+    now = [report("20240101", 1, 3000.0), report("20240102", 1, 1000.0), broken]
+    got = storage.incremental_refresh(spark, frame(spark, now), 1, root, ["20240101"])
+    assert sorted((r.metric_id, r.metric_value) for r in got.collect()) == [("m1-20240101", 3.0), ("m1-20240102", 1.0), ("m2-20240103", 1.0)]

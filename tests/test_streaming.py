@@ -14,6 +14,7 @@ from pagevitals.sources.export import ExportTables
 from pagevitals.sources.tables import ChangelogTable
 from pagevitals.streaming import jobs
 from tests.compare import assert_same
+from tests.events_builder import frame, hit, param
 
 
 def bag(df):
@@ -132,3 +133,16 @@ def test_dedupe_stream_remembers_identities_across_restarts(spark, sf_small):
     got = spark.read.schema(jobs.DEDUPED_SCHEMA).parquet(out)
     ids = ["property_id", "event_timestamp", "event_name", "user_pseudo_id", "event_params"]
     assert got.count() == ExportTables(sf_small).hits(spark).select(*ids).distinct().count()
+
+
+def test_each_alert_is_sent_once_across_restarts(spark):
+    base = tempfile.mkdtemp(prefix="pagevitals-alerts-")
+    windows, alerts = ChangelogTable(spark, f"{base}/windows"), ChangelogTable(spark, f"{base}/alerts")
+    limits = spark.createDataFrame([("LCP", 4000.0)], "metric_name string, poor_above double")
+    poor = [hit(i, "LCP", [param("metric_value", double=9000.0)]) for i in range(25)]
+    for wave in range(3):
+        frame(spark, poor).drop("source").coalesce(1).write.parquet(f"{base}/daily/wave={wave}")
+        jobs.start_poor_vitals_alerts(jobs.read_hit_stream(spark, f"{base}/daily/*"), limits, windows, alerts, f"{base}/ck", compact_every=1).awaitTermination()
+    assert [(r.n_values, r.epoch) for r in jobs.alerts_sent(spark, base).collect()] == [(25, 0)]
+    assert [r.n_values for r in windows.latest(jobs.WINDOW_SCHEMA, jobs.WINDOW_KEY).collect()] == [75]
+    windows.compact(jobs.WINDOW_SCHEMA, jobs.WINDOW_KEY, 2)  # a replayed batch finds its base and keeps it
