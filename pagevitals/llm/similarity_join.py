@@ -104,7 +104,8 @@ def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words
     def find_partners(table: pa.Table) -> pa.Table:
         return _partners(table, percent)
 
-    left = stored(_tiles(members).join(outlines, "key").groupBy("cell", "a", "b").applyInArrow(find_partners, "key binary, cell long").distinct(), "sets-with-partners")
+    places = members.groupBy("key").agg(F.collect_set("cell").alias("cells"))
+    left = stored(_tiles(members).join(outlines, "key").join(places, "key").groupBy("cell", "a", "b").applyInArrow(find_partners, "key binary, cell long").distinct(), "sets-with-partners")
     left_bits = key_bits(left.select(short.alias("key")).distinct())
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,13 +230,19 @@ def _candidates(t: _Tile, i: int, percent: int, open_: np.ndarray) -> np.ndarray
 
 
 def _partners(table: pa.Table, percent: int) -> pa.Table:
-    """The sets that have a possible partner, with their cell."""
+    """The sets that have a possible partner, with their cell.
+
+    A pair that meets in several cells counts in the first of them only, so that
+    whole sets are not sent to the others.
+    """
     firsts = [np.frombuffer(g, np.int64) for g in table["shared"].to_pylist()]
     spread = np.stack([np.frombuffer(s, np.int32) for s in table["spread"].to_pylist()])
     t = _lay_out(table, firsts, table["n_shingles"].to_numpy(), table["last"].to_numpy(), spread, percent)
+    cell, cells = table["cell"][0].as_py(), table["cells"].to_pylist()
+    met_before = _shared_first([np.array([c for c in cells[i] if c < cell], np.int64) for i in t.order]) > 0
     found = np.zeros(len(t.size), bool)
     for i in range(1, len(found)):
-        others = _candidates(t, i, percent, np.ones(len(found), bool))
+        others = _candidates(t, i, percent, ~met_before[i])
         found[others] = True
         found[i] |= len(others) > 0
     return table.take(pa.array(t.order[found])).select(["key", "cell"])
