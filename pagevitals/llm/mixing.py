@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,31 +92,46 @@ def _block() -> Column:
 
 
 def _block_quotas(units: DataFrame, sources: DataFrame) -> DataFrame:
-    """Passes that take each block whole, and the documents of a source's last block that still fit."""
-    sizes = units.groupBy("_source", "_block").agg(F.sum(F.col("size") * F.col("rows")).alias("words"))
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    line = Window.partitionBy("_source").orderBy("_block")
-    placed = (
-        sizes.join(sources, "_source")
-        .withColumn("passes", passes)
-        .withColumn("gap", F.col("target") - F.col("passes") * F.col("source_size") - F.sum("words").over(line) + F.col("words"))
-        .withColumn("whole", (F.col("gap") > 0) & (F.col("words") <= F.col("gap")))
-    )
-    cut = placed.where("gap > 0 and not whole").select("_source", "_block", "gap")
+    """Passes that take each block whole, and the documents of other blocks that still fit.
+
+    Blocks are filled in order until one overflows.  Documents that do not fit are set
+    aside, and the next round goes on with the smaller ones of the following blocks.
+    What is left of a quota halves each time at least, since the overflowing block
+    holds more than that in documents that fit one by one.
+    """
     unit = F.struct((F.col("size") * F.col("rows")).alias("words"), F.col("_unit").alias("unit"))
-    last = units.join(cut, ["_source", "_block"]).groupBy("_source", "_block").agg(F.first("gap").alias("gap"), F.sort_array(F.collect_list(unit), asc=False).alias("units"))
-    start = F.struct(F.col("gap").alias("left"), F.array().cast("array<bigint>").alias("taken"))
-    fit = F.aggregate(
-        "units", start,
-        lambda s, u: F.when(u["words"] <= s["left"], F.struct((s["left"] - u["words"]).alias("left"), F.concat(s["taken"], F.array(u["unit"])).alias("taken"))).otherwise(s),
-    )
+    blocks = stored(units.groupBy("_source", "_block").agg(F.sort_array(F.collect_list(unit), asc=False).alias("units")), "mix-block-units")
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    quotas = sources.select("_source", passes.alias("passes"), (F.col("target") - passes * F.col("source_size")).alias("gap"))
+    left, filled = quotas.select("_source", "gap", F.lit(-1).cast("long").alias("after")).where("gap > 0"), []
+    while not left.isEmpty():
+        filled.append(stored(_fill_blocks(blocks, left), "mix-filled"))
+        left = filled[-1].where("cut and left > 0").select("_source", F.col("left").alias("gap"), F.col("_block").alias("after"))
+    taken = reduce(DataFrame.union, filled).select("_source", "_block", "taken") if filled else blocks.select("_source", "_block", F.col("units").alias("taken")).limit(0)
+    whole = F.coalesce(F.size("taken") == F.size("units"), F.lit(False))
     return (
-        placed.join(last.select("_source", "_block", fit["taken"].alias("_fitted")), ["_source", "_block"], "left")
-        .select("_source", "_block", (F.col("passes") + F.col("whole").cast("int")).cast("int").alias("times"), "_fitted", "words")
+        blocks.join(quotas, "_source").join(taken, ["_source", "_block"], "left")
+        .select("_source", "_block", (F.col("passes") + whole.cast("int")).cast("int").alias("times"), F.when(~whole & (F.size("taken") > 0), F.col("taken")["unit"]).alias("_fitted"))
         .where("times > 0 or _fitted is not null")
     )
 
 
+def _fill_blocks(blocks: DataFrame, left: DataFrame) -> DataFrame:
+    """What each source takes of its blocks behind `after` until one overflows, and the words then left of `gap`."""
+    fitting = blocks.join(left, "_source").where("_block > after").select("_source", "_block", "gap", F.filter("units", lambda u: u["words"] <= F.col("gap")).alias("fitting"))
+    words = F.aggregate("fitting", F.lit(0).cast("long"), lambda s, u: s + u["words"])
+    sizes = fitting.where(F.size("fitting") > 0).select("_source", "_block", "gap", words.alias("words"))
+    line = Window.partitionBy("_source").orderBy("_block")
+    reached = sizes.withColumn("left", F.col("gap") - F.sum("words").over(line) + F.col("words")).where("left > 0").select("_source", "_block", "left", (F.col("words") > F.col("left")).alias("cut"))
+    start = F.struct("left", F.slice("fitting", 1, 0).alias("taken"))
+    fit = F.aggregate(
+        "fitting", start,
+        lambda s, u: F.when(u["words"] <= s["left"], F.struct((s["left"] - u["words"]).alias("left"), F.concat(s["taken"], F.array(u)).alias("taken"))).otherwise(s),
+    )
+    result = F.when(F.col("cut"), fit).otherwise(F.struct("left", F.col("fitting").alias("taken")))
+    return fitting.join(reached, ["_source", "_block"]).withColumn("_fit", result).select("_source", "_block", "cut", F.col("_fit.left").alias("left"), F.col("_fit.taken").alias("taken"))
+
+
 def _assign_shards(quotas: DataFrame, sources: DataFrame, shard_words: int, seed: int) -> DataFrame:
     """Deal every source's block copies out to the shards: (_source, _block, _always, _last, _fitted)."""
     total = sources.agg(F.sum("target")).first()[0] or 0

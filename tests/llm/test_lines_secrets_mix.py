@@ -93,6 +93,19 @@ def test_mix_reaches_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: len(r.shards) for r in plan if r.shards})
 
 
+def test_mix_fills_up_around_long_documents(spark):
+    """The quota of a source is met although one document is half as long as all others."""
+    sizes = {"a": [400] * 400 + [80_000], "b": [100] * 4800}
+    docs = documents(spark, sizes)
+    for seed in range(4):
+        taken = Counter()
+        for r in mix_plan(docs, weights=(1, 5), seed=seed).collect():
+            taken[r.source] += r.taken
+            target = {"a": 120_000, "b": 600_000}[r.source]
+            assert r.target == pytest.approx(target)
+        assert 0 <= 120_000 - taken["a"] < 400 and 0 <= 600_000 - taken["b"] < 100, seed
+
+
 def test_mix_of_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_plan(empty).count() == mix(empty).count() == 0
