@@ -63,14 +63,16 @@ def link_similar(documents: DataFrame, percent: int = 80, words: int = 5, doc_id
 def keep_distinct(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group of similar ones: the one with the smallest id.
 
-    Of rows that agree in id and text one stays, and so does one of the rows without
-    an id that hold the same text.  Keeps the columns of `documents`.
+    Documents are told apart by id and text, so different texts may share an id.  Of
+    rows that agree in both one stays, and so does one of the rows without an id that
+    hold the same text.  Keeps the columns of `documents`.
     """
-    linked = link_similar(documents, doc_id=doc_id, text=text, **options)
-    surplus = linked.where("doc_id != component_id").select(F.col("doc_id").cast("string").alias("_id")).distinct()
     keyed = documents.withColumns({"_hash": F.xxhash64(text), "_id": F.coalesce(F.col(doc_id).cast("string"), F.concat(F.lit("-"), F.sha2(F.coalesce(text, F.lit("")), 256)))})
+    named = keyed.withColumn("_name", F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.col("_hash").alias("hash"))))
+    linked = link_similar(named, doc_id="_name", text=text, **options)
+    surplus = linked.where("doc_id != component_id").select(F.col("doc_id.id").cast("string").alias("_id"), F.col("doc_id.hash").alias("_hash")).distinct()
     copy = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))
-    return keyed.join(surplus, "_id", "left_anti").withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
+    return keyed.join(surplus, ["_id", "_hash"], "left_anti").withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
 
 
 def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words: int) -> DataFrame:

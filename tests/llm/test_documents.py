@@ -81,6 +81,12 @@ def test_similar_documents_link(documents, texts):
     assert link_similar(documents.limit(0)).count() == keep_distinct(documents.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    boats, mills = "ten boats came home late last night", "the old mills stand still by the river"
+    rows = [(2, mills, None, None), (5, mills, None, None), (5, boats, None, None), (7, boats, None, None)]
+    assert {(r.doc_id, r.text) for r in keep_distinct(spark.createDataFrame(rows, SCHEMA)).collect()} == {(2, mills), (5, boats)}
+
+
 def test_packing_round_trip(documents, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack(documents, capacity=256).collect()
