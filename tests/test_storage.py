@@ -125,6 +125,12 @@ def test_ingest_reload_is_idempotent(spark, sf_small):
     assert len(ledgers) == 1
 
 
+def test_stamp_changes_when_a_value_moves_to_another_field(spark):
+    row = hit(0, "page_view", [param("page_title", "a")])
+    stamps = [storage.shard_fingerprints(frame(spark, [{**row, "traffic_source": {"medium": None, "name": n, "source": s}}])) for n, s in (("x", None), (None, "x"))]
+    assert stamps[0] != stamps[1]
+
+
 def test_reloaded_shard_replaces_its_rows(spark, sf_small):
     root = fresh_dir()
     hits = ExportTables(sf_small).hits(spark)
