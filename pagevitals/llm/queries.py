@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagevitals.llm import embedding_dedup, exact_search, line_dedup, mixing, packing, quality, secrets, similarity_join, substring_dedup, url_filter
+from pagevitals.llm import embedding_dedup, exact_search, hard_negatives, line_dedup, mixing, packing, page_text, quality, secrets, similarity_join, substring_dedup, token_alignment, url_filter
 from pagevitals.llm.store import new_folder
 
 #: Crawl rules: host, path and verdict.
@@ -81,3 +81,22 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what stays."""
     kept = substring_dedup.remove_repeated(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every crawled page, without its site's template."""
+    return page_text.extract_text(_read(spark, data_dir, "pages"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, with a seventh of the labels shifted by one.
+
+    The shifted labels stand for mislabelled rows, which is what hard negatives often turn out to be.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_read(spark, data_dir, "embeddings").withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer meet in every document."""
+    return token_alignment.align(_read(spark, data_dir, "documents"))
