@@ -1,15 +1,13 @@
 """Session labels computed from collapsed measurement groups.
 
 A session is every group sharing (property_id, ga_session_id).  Its labels are
-aggregates over those groups, computed with a map-side-combined `groupBy` and
-joined back on the session key.  That keeps one hot session from landing in a
-single window task: the aggregate is pre-reduced on every mapper, and AQE's
-skew-join handling splits the large side of the join back into chunks.
+aggregates over those groups: either one row per session, or the same values
+beside every group, from a window that reads the groups once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagevitals.schema import METRIC_NAMES
@@ -17,6 +15,17 @@ from pagevitals.schema import METRIC_NAMES
 SESSION_KEY = ("property_id", "ga_session_id")
 
 
+def _labels(has_first_visit: Column, engaged: Column) -> list[Column]:
+    return [
+        F.when(has_first_visit == 1, "New user").otherwise("Returning user").alias("user_type"),
+        F.when(engaged > 0, "Engaged").otherwise("Not engaged").alias("session_engagement"),
+    ]
+
+
+def _first_visit() -> Column:
+    return F.max((F.col("event_name") == "first_visit").cast("int"))
+
+
 def label_sessions(groups: DataFrame) -> DataFrame:
     """One row per session with its user type and engagement labels.
 
@@ -26,10 +35,13 @@ def label_sessions(groups: DataFrame) -> DataFrame:
     session's groups is above 0; NULL counts as not engaged.
     """
     return groups.groupBy(*SESSION_KEY).agg(
-        F.when(F.max((F.col("event_name") == "first_visit").cast("int")) == 1, "New user")
-        .otherwise("Returning user")
-        .alias("user_type"),
-        F.when(F.max("session_engaged") > 0, "Engaged").otherwise("Not engaged").alias("session_engagement"),
+        *_labels(_first_visit(), F.max("session_engaged")),
         F.count(F.lit(1)).alias("n_groups"),
         F.count_if(F.col("event_name").isin(*METRIC_NAMES)).alias("n_metric_groups"),
     )
+
+
+def with_session_labels(groups: DataFrame) -> DataFrame:
+    """Every group with the labels that `label_sessions` gives its session."""
+    session = Window.partitionBy(*SESSION_KEY)
+    return groups.select("*", *_labels(_first_visit().over(session), F.max("session_engaged").over(session)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
-from pagevitals.operators.sessions import SESSION_KEY, label_sessions
+from pagevitals.operators.sessions import with_session_labels
 from pagevitals.schema import METRIC_NAMES, SUMMARY_COLUMNS
 
 
@@ -25,10 +25,7 @@ def summarize_groups(groups: DataFrame) -> DataFrame:
     Marker-only and metric-less sessions produce no rows, but their groups
     still count for the labels of the sessions they belong to.
     """
-    labels = label_sessions(groups).select(*SESSION_KEY, "user_type", "session_engagement")
-    metrics = groups.where(F.col("event_name").isin(*METRIC_NAMES))
-    joined = metrics.join(labels, list(SESSION_KEY), "inner")
-    return joined.select(
+    return with_session_labels(groups).where(F.col("event_name").isin(*METRIC_NAMES)).select(
         "property_id",
         "ga_session_id",
         "user_type",
@@ -66,8 +63,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def summarize_hits(hits: DataFrame) -> DataFrame:
     """Summary rows of every property in `hits`, keyed by property_id first.
 
-    The collapsed groups feed both the labels and the metric rows.  Nothing runs
-    or is cached when this is called.
+    Hits are read once and combined before their shuffle; the labels then come from
+    a window over the collapsed groups.  Nothing runs or is cached when this is called.
     """
     return summarize_groups(collapse_reports(extract_event_params(hits)))
 

@@ -8,6 +8,8 @@ many rows a group holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ HLL_LG_K = 14
 # Frequent-items sketch capacity: counts are exact while distinct paths fit,
 # and otherwise off by at most about 3.5 / capacity of all views.
 TOP_ITEMS_CAPACITY = 10000
+# Share of a site's views from which a path is listed.
+LISTED_SHARE = 0.0075
 
 
 def _approx_p75(summary: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,22 +63,26 @@ def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def approx_top_pages(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Most viewed page paths per site from a frequent-items sketch.
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most viewed page paths per site from a frequent-items sketch."""
+    return top_pages(ExportTables(data_dir).hits(spark))
+
+
+def top_pages(hits: DataFrame) -> DataFrame:
+    """Every path whose estimated views reach 0.75% of its site's.
 
-    Paths whose estimate reaches 0.75% of the site's views are listed, up to
-    `top`; with the sketch's error bound this lists every path above 1% and
-    none below 0.5%.
+    With the sketch's error bound this lists every path above 1% and none below
+    0.5%.  The sketch is asked for as many paths as can reach that share at once.
     """
-    views = ExportTables(data_dir).hits(spark).where(F.col("event_name") == "page_view")
+    views = hits.where(F.col("event_name") == "page_view")
     paths = views.select("property_id", C.page_path(string_param("event_params", "page_location")).alias("page_path")).where(
         F.col("page_path").isNotNull()
     )
     sketched = paths.groupBy("property_id").agg(
         F.count(F.lit(1)).alias("n_views"),
-        F.expr(f"approx_top_k(page_path, {int(top)}, {TOP_ITEMS_CAPACITY})").alias("top"),
+        F.expr(f"approx_top_k(page_path, {math.ceil(1 / LISTED_SHARE)}, {TOP_ITEMS_CAPACITY})").alias("top"),
     )
     items = sketched.select("property_id", "n_views", F.explode("top").alias("t"))
-    return items.where(F.col("t.count") >= F.lit(0.0075) * F.col("n_views")).select(
+    return items.where(F.col("t.count") >= F.lit(LISTED_SHARE) * F.col("n_views")).select(
         "property_id", F.col("t.item").alias("page_path"), F.col("t.count").cast("long").alias("n_views_est")
     )

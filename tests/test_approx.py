@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tests.events_builder import frame, hit, param
 from pagevitals.plans import approx, behaviour, vitals
 
 
@@ -51,3 +52,9 @@ def test_approx_top_pages_bounds(spark, sf_mid):
     for (pid, path), est in got.items():
         assert exact[(pid, path)] >= 0.005 * totals[pid]
         assert abs(est - exact[(pid, path)]) <= 0.001 * totals[pid]
+
+
+def test_equally_viewed_pages_are_all_listed(spark):
+    views = [hit(i, "page_view", [param("page_location", f"https://a.example/p{i % 30}?x={i}")]) for i in range(300)]
+    got = approx.top_pages(frame(spark, views)).collect()
+    assert {(r.page_path, r.n_views_est) for r in got} == {(f"https://a.example/p{i}", 10) for i in range(30)}
