@@ -15,7 +15,8 @@ from pagevitals.schema import METRIC_NAMES
 SESSION_KEY = ("property_id", "ga_session_id")
 
 
-def _labels(has_first_visit: Column, engaged: Column) -> list[Column]:
+def session_labels(has_first_visit: Column, engaged: Column) -> list[Column]:
+    """Columns user_type and session_engagement, from whether a first visit was seen (0 or 1) and the largest flag."""
     return [
         F.when(has_first_visit == 1, "New user").otherwise("Returning user").alias("user_type"),
         F.when(engaged > 0, "Engaged").otherwise("Not engaged").alias("session_engagement"),
@@ -35,7 +36,7 @@ def label_sessions(groups: DataFrame) -> DataFrame:
     session's groups is above 0; NULL counts as not engaged.
     """
     return groups.groupBy(*SESSION_KEY).agg(
-        *_labels(_first_visit(), F.max("session_engaged")),
+        *session_labels(_first_visit(), F.max("session_engaged")),
         F.count(F.lit(1)).alias("n_groups"),
         F.count_if(F.col("event_name").isin(*METRIC_NAMES)).alias("n_metric_groups"),
     )
@@ -44,4 +45,4 @@ def label_sessions(groups: DataFrame) -> DataFrame:
 def with_session_labels(groups: DataFrame) -> DataFrame:
     """Every group with the labels that `label_sessions` gives its session."""
     session = Window.partitionBy(*SESSION_KEY)
-    return groups.select("*", *_labels(_first_visit().over(session), F.max("session_engaged").over(session)))
+    return groups.select("*", *session_labels(_first_visit().over(session), F.max("session_engaged").over(session)))

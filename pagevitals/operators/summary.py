@@ -25,7 +25,12 @@ def summarize_groups(groups: DataFrame) -> DataFrame:
     Marker-only and metric-less sessions produce no rows, but their groups
     still count for the labels of the sessions they belong to.
     """
-    return with_session_labels(groups).where(F.col("event_name").isin(*METRIC_NAMES)).select(
+    return summary_columns(with_session_labels(groups).where(F.col("event_name").isin(*METRIC_NAMES)))
+
+
+def summary_columns(labelled: DataFrame) -> DataFrame:
+    """The summary's columns, property_id first, of metric groups with their session's labels."""
+    return labelled.select(
         "property_id",
         "ga_session_id",
         "user_type",

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagevitals.context import new_run_folder
 from pagevitals.functions import columns as C
 from pagevitals.operators import extract as X
+from pagevitals.operators import nesting
 from pagevitals.operators.collapse import COLLAPSED_COLUMNS, collapse_reports
 from pagevitals.operators.sessions import label_sessions
 from pagevitals.operators.summary import property_summary
@@ -61,6 +63,21 @@ def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_sessions(collapsed_groups(spark, data_dir))
 
 
+def nest_session_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store every session with its measurements nested in it, and read the table back."""
+    target = root or new_run_folder(spark, "nested-sessions")
+    nested = nesting.nest_session_events(collapsed_groups(spark, data_dir))
+    nested.write.partitionBy("property_id").parquet(target)
+    return spark.read.schema(nested.schema).parquet(target).select(*nested.columns)
+
+
+def unnest_session_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Summary rows of all properties, read from the stored nested sessions; they are built where `root` is not given."""
+    if root is None:
+        return nesting.unnest_session_events(nest_session_events(spark, data_dir))
+    return nesting.unnest_session_events(spark.read.parquet(root))
+
+
 def page_path_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct page URL of the export with the page path the summary reports."""
     hits = ExportTables(data_dir).hits(spark)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pagevitals.plans import audits, behaviour, core, vitals
+from pagevitals.plans import audits, behaviour, core, journeys, vitals
 from pagevitals.plans.sql import reference_sql
 from tests.compare import assert_same
 
@@ -60,6 +60,8 @@ QUERIES = {
     "landing_page_vitals": vitals.landing_page_vitals,
     "vitals_by_arrival_lag": vitals.vitals_by_arrival_lag,
     "worst_pages_by_poor_share": vitals.worst_pages_by_poor_share,
+    "page_load_vitals": journeys.page_load_vitals,
+    "next_page_moves": journeys.next_page_moves,
 }
 
 
@@ -68,7 +70,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
     assert_same(QUERIES[name](spark, sf_mid), reference_sql(name), sf_mid)
 
 
-@pytest.mark.parametrize("name", ["session_facts", "sessionize_by_inactivity", "revenue_daily", "param_key_profile", "exact_duplicate_audit"])
+@pytest.mark.parametrize("name", ["session_facts", "sessionize_by_inactivity", "revenue_daily", "param_key_profile", "exact_duplicate_audit", "page_load_vitals", "next_page_moves"])
 def test_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     assert_same(QUERIES[name](spark, odd), reference_sql(name), odd)
