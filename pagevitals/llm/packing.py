@@ -6,20 +6,21 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pagevitals.llm.store import stored
+from pagevitals.llm.word_tokens import word_tokenizer
 
-#: Words whose ids a worker remembers, and the longest it remembers.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 40
+#: Texts tokenized together.
+PART_TEXTS = 1000
 #: Pieces packed together, and the groups of large pieces there.
 BUCKET_PIECES, GROUPS = 1 << 16, 128
+#: Share of the sequences that a new combination must promise to save.
+GAIN = 1e-4
 
 
 def pack(documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -44,9 +45,9 @@ def pack(documents: DataFrame, tokenizer: str | None = None, capacity: int = 204
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                for key, ids in zip(part["doc_id"].to_pylist(), _encode(part["text"].to_pylist(), path), strict=True):
+            for start in range(0, len(batch), PART_TEXTS):
+                part = batch.slice(start, PART_TEXTS)
+                for key, ids in zip(part["doc_id"].to_pylist(), word_tokenizer(path).encode(part["text"].to_pylist()), strict=True):
                     ids += end
                     rows += [(key, n, n * capacity, len(p) // 4, zlib.crc32(p)) for n, p in enumerate(ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))]
             columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -67,26 +68,6 @@ def pack(documents: DataFrame, tokenizer: str | None = None, capacity: int = 204
     return dealt.groupBy("bucket").applyInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
-
-
-def _encode(texts: list[str], path: str) -> list[bytes]:
-    """The ids of each text as bytes; a word that came before is looked up."""
-    tokenizer, known = _tokenizer(path)
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = [word for word in set().union(*split) if word not in known]
-    ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-    if len(known) + len(ids) > CACHED_WORDS:
-        ids.update((word, known[word]) for word in set().union(*split) if word in known)
-        known.clear()
-    known.update((word, i) for word, i in ids.items() if len(word) <= CACHED_LENGTH)
-    long = {word: i for word, i in ids.items() if len(word) > CACHED_LENGTH}
-    return [b"".join([known[w] if w in known else long[w] for w in words]) for words in split]
-
-
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """A sequence number and an offset for each length, with few sequences.
 
@@ -147,7 +128,7 @@ def _combinations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[
     for _ in range(20 * len(sizes)):
         prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
         column, worth = _best_combination(sizes, prices, capacity)
-        if worth <= 1 + 1e-6:
+        if worth <= 1 + GAIN:
             break
         change = np.linalg.solve(basis, column)
         able = change > 1e-9
@@ -160,19 +141,18 @@ def _combinations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[
 
 def _best_combination(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
     """The sizes, repeats allowed, of the highest total price that fit together."""
-    value, choices = np.zeros(capacity + 1), []
-    room = np.arange(capacity + 1)[:, None] - sizes[None, :]
-    for _ in range(capacity // int(sizes.min())):
-        offers = np.where(room >= 0, value[room] + prices, -1.0)
-        choice = offers.argmax(axis=1)
-        better = offers[np.arange(capacity + 1), choice]
-        if not (better > value + 1e-12).any():
-            break
-        choices.append(np.where(better > value, choice, -1))
-        value = np.maximum(value, better)
+    best = np.zeros(capacity + 1)
+    for size, price in zip(sizes.tolist(), prices.tolist(), strict=True):
+        # Each pass allows one more piece of this size.
+        for _ in range(capacity // size if price > 0 else 0):
+            offer = best[:-size] + price
+            if not (offer > best[size:]).any():
+                break
+            np.maximum(best[size:], offer, out=best[size:])
     column, space = np.zeros(len(sizes)), capacity
-    for choice in reversed(choices):
-        if choice[space] >= 0:
-            column[choice[space]] += 1
-            space -= sizes[choice[space]]
+    while best[space] > 0:
+        fits = np.flatnonzero(sizes <= space)
+        choice = fits[np.argmax(best[space - sizes[fits]] + prices[fits])]
+        column[choice] += 1
+        space -= sizes[choice]
     return column, float(prices @ column)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagevitals.llm.store import stored
+from pagevitals.llm.word_tokens import byte_characters
 
 #: Characters of text tokenized at a time; a longer text is a part of its own.
 PART_CHARS = 1 << 20
@@ -114,10 +115,7 @@ def _byte_level(path: str) -> tuple[tiktoken.Encoding, Vocabulary]:
         stored_as = json.load(file)
     special = {token["content"] for token in stored_as["added_tokens"]}
     known = {token: i for token, i in stored_as["model"]["vocab"].items() if token not in special}
-    # Byte-level files write printable Latin-1 characters as they are and the other bytes as the characters from U+0100 on.
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    byte = byte_characters()
     ranks = {bytes(byte[c] for c in token): i for token, i in known.items()}
     tokens = [b""] * (max(known.values()) + 1)
     for token, i in ranks.items():
