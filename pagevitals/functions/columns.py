@@ -6,8 +6,11 @@ code generation; none calls into Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagevitals.schema import SUMMARY_PARAM_KEYS
 
@@ -161,3 +164,30 @@ def as_flag(value: Column) -> Column:
 def is_decimal_text(text: Column) -> Column:
     """True when text, trimmed, reads as a decimal number (the test `as_flag` applies)."""
     return F.trim(text).try_cast("decimal(38,9)").isNotNull()
+
+
+def row_hash(schema: T.StructType) -> Column:
+    """A 64-bit hash of all columns and nested fields in which NULL counts as a value.
+
+    Spark's own hash skips NULLs, so it misses a value that moves from one field to
+    another; here every field says whether it is set.
+    """
+    return F.xxhash64(*_hashed_parts(schema, None))
+
+
+def _hashed_parts(schema: T.StructType, parent: Column | None) -> list[Column]:
+    parts = []
+    for field in schema.fields:
+        value = F.col(field.name) if parent is None else parent[field.name]
+        parts.append(value.isNull())
+        if isinstance(field.dataType, T.StructType):
+            parts += _hashed_parts(field.dataType, value)
+        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            parts += [F.size(value), F.transform(value, _element_hash(field.dataType.elementType))]
+        else:
+            parts.append(value)
+    return parts
+
+
+def _element_hash(schema: T.StructType) -> Callable[[Column], Column]:
+    return lambda element: F.xxhash64(element.isNull(), *_hashed_parts(schema, element))

@@ -33,11 +33,10 @@ def summary_table(spark: SparkSession, root: str) -> store.VersionedTable:
 def shard_fingerprints(hits: DataFrame) -> list[dict]:
     """A version stamp of every shard: its row count and a hash over all columns of its rows.
 
-    Any corrected value changes the stamp.  Rows are hashed as JSON with nulls written
-    out, since a plain hash skips nulls and misses a value that moves to another field.
-    The result has one row per shard.
+    Any corrected value changes the stamp; see `row_hash`.  The result has one row per
+    shard.
     """
-    stamp = F.xxhash64(F.to_json(F.struct(*[c for c in hits.columns if c != "source"]), {"ignoreNullFields": "false"}))
+    stamp = C.row_hash(S.T.StructType([f for f in hits.schema.fields if f.name != "source"]))
     rows = hits.groupBy("source", "table_suffix").agg(
         F.count(F.lit(1)).alias("n"), F.sum(stamp.cast("decimal(38,0)")).cast("string").alias("h")
     )
