@@ -54,13 +54,14 @@ def index_of_groups(groups: DataFrame) -> DataFrame:
     return groups.select("property_id", F.explode("shards").alias("table_suffix"), "ga_session_id").distinct()
 
 
-def refresh_summary(spark: SparkSession, hits: DataFrame, property_id: str | int, root: str) -> DataFrame:
+def refresh_summary(spark: SparkSession, hits: DataFrame, property_id: str | int, root: str, stamps: list[dict] | None = None) -> DataFrame:
     """Rebuild one property's stored summary from all its shards and read it back.
 
     The id is checked before anything is read.  The new version is written
     beside the old one, clustered by metric within each day, and committed
     only when complete, with the shard fingerprints and session index it was
-    built from (which incremental refreshes start from).
+    built from (which incremental refreshes start from).  `stamps` gives these
+    fingerprints where they are known.
     """
     pid = parse_property_id(str(property_id))
     scoped = hits.where(F.col("property_id") == F.lit(pid))
@@ -69,7 +70,7 @@ def refresh_summary(spark: SparkSession, hits: DataFrame, property_id: str | int
     rows = with_event_day(summarize_groups(groups).select(*S.SUMMARY_COLUMNS))
     index_root = new_run_folder(spark, "session-index")
     index_of_groups(groups).write.parquet(index_root)
-    table.replace(rows, CLUSTER, {"property_id": pid, "shards": shard_fingerprints(scoped), "session_index": index_root})
+    table.replace(rows, CLUSTER, {"property_id": pid, "shards": shard_fingerprints(scoped) if stamps is None else stamps, "session_index": index_root})
     groups.unpersist()
     return table.read()
 
@@ -162,12 +163,12 @@ def read_dashboard_slice(
     return table.read(days).where(F.col("metric_name").isin(*metrics))
 
 
-def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int, root: str, changed: list[str] | None = None) -> DataFrame:
+def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int, root: str, changed: list[str] | None = None, stamps: list[dict] | None = None) -> DataFrame:
     """Bring a stored summary up to date after shards were added, replaced or removed.
 
     `changed` lists the affected table suffixes; by default they are found by
-    comparing the fingerprints of all shards with those the stored version was
-    built from.  Every session seen in a changed shard, before or after the
+    comparing the fingerprints of all shards (`stamps`, where they are known) with
+    those the stored version was built from.  Every session seen in a changed shard, before or after the
     change, is recomputed from the shards that hold it, which the stored session
     index tells; no other shard is read.  Only the day partitions holding old or
     new rows of those sessions are rewritten, and days left empty disappear.
@@ -177,10 +178,10 @@ def incremental_refresh(spark: SparkSession, hits: DataFrame, property_id: int,
     table = summary_table(spark, root)
     manifest = table.manifest()
     if manifest is None:
-        return refresh_summary(spark, hits, pid, root)
+        return refresh_summary(spark, hits, pid, root, stamps)
     before = manifest.get("shards", [])
     if changed is None:
-        current_prints = shard_fingerprints(scoped)
+        current_prints = shard_fingerprints(scoped) if stamps is None else stamps
         changed = sorted({s["table_suffix"] for s in [*before, *current_prints] if s not in before or s not in current_prints})
     else:
         current_prints = [s for s in before if s["table_suffix"] not in changed] + shard_fingerprints(scoped.where(F.col("table_suffix").isin(*changed)))
@@ -252,7 +253,7 @@ def read_loaded_events(spark: SparkSession, root: str) -> DataFrame:
     return rows.drop("load")
 
 
-def ingest_shards(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
+def ingest_shards(spark: SparkSession, hits: DataFrame, root: str, only: set[tuple[str, str]] | None = None) -> DataFrame:
     """Load shards into one typed events table partitioned by property and shard.
 
     Each load writes the shards it takes under its own `load=<run>` folder and
@@ -260,8 +261,9 @@ def ingest_shards(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     table is, for every shard, its newest load, so a reloaded shard replaces
     its earlier rows without any file being overwritten, and a restart loads
     only shards missing from the ledger or changed since.  A shard that left the
-    input gets an entry without rows and is no longer part of the table.  Returns
-    what each stored shard holds.
+    input gets an entry without rows and is no longer part of the table.  With `only`,
+    a set of (source, table_suffix), other stored shards stay as they are.  Returns what
+    each stored shard holds.
     """
     prints = shard_fingerprints(hits)
     loaded = current_loads(spark, root)
@@ -271,7 +273,7 @@ def ingest_shards(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
         if entry is None or (entry["n"], entry["h"]) != (shard["n"], shard["h"]):
             missing.append(shard)
     present = {(shard["source"], shard["table_suffix"]) for shard in prints}
-    gone = [{"source": source, "table_suffix": suffix, "n": 0, "h": None} for source, suffix in loaded if (source, suffix) not in present]
+    gone = [{"source": source, "table_suffix": suffix, "n": 0, "h": None} for source, suffix in loaded if (source, suffix) not in present and (only is None or (source, suffix) in only)]
     run_id = store.new_run_id()
     if missing:
         wanted = spark.createDataFrame([(s["source"], s["table_suffix"]) for s in missing], "source string, table_suffix string")
