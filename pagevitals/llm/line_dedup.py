@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pagevitals.llm.store import stored
 
-#: Characters of shared text that can be an article, and by which a line's beginning and end are known.
-PASSAGE, END = 1000, 24
+#: Characters by which a line's beginning and end are known.
+END = 24
 
 
 def shared_lines(documents: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source", sketch_bits: int = 12) -> DataFrame:
@@ -36,10 +36,9 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 10, text: str = "te
     What tells them apart is the other lines of the texts that carry a line.  Copies of
     a document hold shared lines only, and edited copies besides them lines that begin
     or end like a shared one.  Pages have lines of their own.  A site counts for a line
-    if more of its texts with the line are pages than edited copies.  Shared text of
-    over `PASSAGE` characters beside a few own lines can also be an article that sites
-    print under their own headings; there the site counts only if the line stands on
-    several of its pages.  Lines for which `min_sites` sites count are boilerplate.
+    if more of its texts with the line are pages than edited copies.  Lines for which
+    `min_sites` sites count are boilerplate, however long they are: so is an article that
+    as many sites print under headings of their own.
     """
     shared = stored(shared_lines(documents, min_sites, text, site), "shared-lines")
     name = F.coalesce(F.concat(F.lit("="), F.col(site).cast("string")), F.lit("")).alias("site")
@@ -48,21 +47,16 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 10, text: str = "te
     ends = stored(lines.join(shared, "line", "left_semi").select(F.explode(F.array("head", "tail")).alias("end")).distinct(), "shared-line-ends")
     alike = marked.where("shared is null").select("text_key", "site", "line", F.explode(F.array("head", "tail")).alias("end")).join(ends, "end", "left_semi")
 
-    # Sums of half a hash: they name a text's own lines without overflow.
-    half = F.shiftright("line", 32)
     own = F.col("shared").isNull()
     parts = marked.distinct().select(
-        "text_key", "site", F.when(~own, F.col("line")).alias("line"), F.when(~own, F.col("chars")).alias("chars"),
-        own.cast("int").alias("own"), F.when(own, half).otherwise(0).alias("name"), F.lit(0).alias("edited"),
-    ).union(alike.select("text_key", "site", "line").distinct().select("text_key", "site", F.lit(None).cast("long"), F.lit(None).cast("int"), F.lit(-1), -half, F.lit(1)))
-    texts = parts.groupBy("text_key", "site").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars"), (F.sum("own") > 0).alias("page"), F.sum("name").alias("name"), (F.sum("edited") > 0).alias("edited"))
+        "text_key", "site", F.when(~own, F.col("line")).alias("line"), own.cast("int").alias("own"), F.lit(0).alias("edited")
+    ).union(alike.select("text_key", "site", "line").distinct().select("text_key", "site", F.lit(None).cast("long"), F.lit(-1), F.lit(1)))
+    texts = parts.groupBy("text_key", "site").agg(F.collect_set("line").alias("lines"), (F.sum("own") > 0).alias("page"), (F.sum("edited") > 0).alias("edited"))
     page = F.col("page")
     sites = texts.select("*", F.explode("lines").alias("line")).groupBy("line", "site").agg(
-        F.count_if(page).alias("pages"), F.count_if(~page & F.col("edited")).alias("copies"),
-        F.min(F.when(page, F.col("chars"))).alias("chars"), F.min(F.when(page, F.col("name"))).alias("one"), F.max(F.when(page, F.col("name"))).alias("other"),
+        F.count_if(page).alias("pages"), F.count_if(~page & F.col("edited")).alias("copies")
     )
-    counted = sites.where((F.col("pages") > F.col("copies")) & ((F.col("chars") <= PASSAGE) | (F.col("one") != F.col("other"))))
-    return counted.groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites).select("line")
+    return sites.where("pages > copies").groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites).select("line")
 
 
 def remove_shared_lines(documents: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
@@ -79,7 +73,11 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 10, text: str = "
     rows = documents.drop("n_lines", "n_removed")
     key = [F.xxhash64(text).alias("_text_key"), F.length(text).alias("_text_length")]
     boilerplate = stored(boilerplate_lines(documents, min_sites, text, site), "boilerplate-lines")
-    found = rows.select(*key, F.explode(_line_hashes(F.col(text))).alias("line")).join(boilerplate, "line", "left_semi").groupBy("_text_key", "_text_length").agg(F.collect_set("line").alias("_shared"))
+    # Stored, so that the join below can split a text with very many copies.
+    found = stored(
+        rows.select(*key, F.explode(_line_hashes(F.col(text))).alias("line")).join(boilerplate, "line", "left_semi").groupBy("_text_key", "_text_length").agg(F.collect_set("line").alias("_shared")),
+        "lines-to-remove",
+    )
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(x)) | (F.trim(x) == ""))
     joined = rows.select("*", *key).join(found, ["_text_key", "_text_length"], "left")
@@ -99,7 +97,7 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _line_ends(text: Column) -> Column:
-    """Each line's hash and length, and the hashes of its beginning and end."""
+    """Each line's hash, and the hashes of its beginning and end."""
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
     end = lambda x, side: F.xxhash64(side(F.trim(x), F.lit(END)))
-    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), end(x, F.left).alias("head"), end(x, F.right).alias("tail"), F.length(x).alias("chars")))
+    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), end(x, F.left).alias("head"), end(x, F.right).alias("tail")))

@@ -29,17 +29,25 @@ def test_shared_lines_go_and_copies_stay(spark):
 
 
 def test_pages_are_told_from_copies(spark):
-    """Pages of little else than boilerplate lose it; copied, edited and reprinted articles stay whole."""
+    """Pages of little else than boilerplate lose it, as do pages around a reprint; copied and edited articles stay whole."""
     frame = "Home | News | Contact us | Imprint | Terms of use\nAll rights reserved by the owners of this site."
     article = [f"paragraph {i} tells of the {i * 7919} boats that came home late and of {i * 104729} more" for i in range(20)]
+    reprint = [x.replace("boats", "ships").replace("paragraph", "section").replace("more", "others") for x in article]
     edited = lambda i: "\n".join(x.replace("came home", "sailed back") if j == i % 20 else x for j, x in enumerate(article))
     rows = [(i, f"page {i}\n{frame}", f"s{i % 12}", None) for i in range(12)]
     rows += [(100 + i, "\n".join(article), f"s{i}", None) for i in range(12)]
     rows += [(200 + i, edited(i), f"s{i % 12}", None) for i in range(40)]
-    rows += [(300 + i, "\n".join([f"{i} reprints this", *article]), f"s{i}", None) for i in range(12)]
+    rows += [(300 + i, "\n".join([f"{i} reprints this", *reprint]), f"s{i}", None) for i in range(12)]
     rows += [(400, frame, "s1", None)]
     found = {r.doc_id: (r.text, r.n_removed) for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {i: (f"page {i}", 2) if i < 12 else ("", 2) if i == 400 else (t, 0) for i, t, _, _ in rows}
+    assert found == {i: (f"page {i}", 2) if i < 12 else ("", 2) if i == 400 else (f"{i - 300} reprints this", 20) if i >= 300 else (t, 0) for i, t, _, _ in rows}
+
+
+@pytest.mark.parametrize("length", [900, 1100, 5000])
+def test_boilerplate_of_any_length_goes(spark, length):
+    footer = ("terms and conditions apply " * 200)[:length]
+    rows = [(i, f"words of page {i}\n{footer}", f"s{i}", None) for i in range(12)]
+    assert {(r.text, r.n_removed) for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {(f"words of page {i}", 1) for i in range(12)}
 
 
 def test_secret_scan_reads_new_content_only(spark, tmp_path, monkeypatch):
