@@ -18,20 +18,23 @@ ACCEPT = 0.3
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; null texts are judged as empty ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     network = quality.train(docs, labels.where(~quality.is_held_out(F.col("doc_id"))))
-    return quality.score(docs, network).where(F.col("score") >= ACCEPT).select(*docs.columns)
+    return quality.score(_whole(docs, "text"), network).where(F.col("score") >= ACCEPT).select("document.*")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many sources share from the texts; no document goes."""
-    cleaned = line_dedup.remove_shared_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Drop lines that many sources share from the texts; no document goes, and null texts stay null."""
+    cleaned = line_dedup.remove_shared_lines(_whole(docs, "text", "source"))
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast("long"))
+    return cleaned.select(document.alias("document")).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its word sequences."""
+    """Keep one document of each group that shares most of its word sequences, and of repeated rows one."""
     return similarity_join.keep_distinct(docs)
 
 
@@ -45,6 +48,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(docs)
 
 
+def _whole(docs: DataFrame, *columns: str) -> DataFrame:
+    """The rows as one column `document`, beside those that a stage reads: theirs can then bear any names."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 STAGES = [
     ("quality classifier", reject_junk),
     ("line dedup", remove_boilerplate),

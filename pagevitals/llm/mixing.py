@@ -41,9 +41,14 @@ def mix_plan(
     run of every source's blocks.  Only block totals are shuffled to decide this.
     """
     names = ["size", "source_size", "target", "taken", "shards"]
-    sized = documents.drop(*names).withColumn("size", F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"))
-    sized = sized.withColumn("_source", F.struct(F.col(source).isNull().alias("none"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name")))
-    sized = sized.withColumn("_unit", F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"), "size"))
+    # The rows travel as one column, so that none of theirs can clash with the ones added here.
+    sized = documents.select(
+        F.struct("*").alias("document"),
+        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.struct(F.col(source).isNull().alias("none"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name")).alias("_source"),
+        F.col(doc_id).cast("string").alias("_name"),
+    )
+    sized = sized.withColumn("_unit", F.xxhash64(F.lit(seed), "_name", "size")).drop("_name")
     sources = stored(_targets(sized.groupBy("_source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, max_repeats), "mix-sources")
 
     blocks = sized.join(sources, "_source").withColumn("_block", _block())
@@ -54,7 +59,7 @@ def mix_plan(
         blocks.join(plan, ["_source", "_block"], "left")
         .withColumn("shards", F.coalesce(copies, F.array().cast("array<int>")))
         .withColumn("taken", F.size("shards") * F.col("size"))
-        .select(*[c for c in documents.columns if c not in names], *names)
+        .select(*[F.col("document")[c].alias(c) for c in documents.columns if c not in names], *names)
     )
 
 
@@ -64,9 +69,10 @@ def mix(documents: DataFrame, seed: int = 7, **options) -> DataFrame:
     Keeps the columns of `documents`; copies lie in different parts of the mix
     where there are several shards.  See `mix_plan` for the rules and options.
     """
-    copies = mix_plan(documents, seed=seed, **options).select(*documents.columns, F.posexplode("shards").alias("_copy", "_shard"))
-    order = F.xxhash64(F.lit(seed), "_copy", *documents.columns)
-    return copies.repartition("_shard", order % 16).sortWithinPartitions("_shard", order).select(*documents.columns)
+    whole = documents.select(F.struct("*").alias("document"), *[options.get(c, c) for c in ("doc_id", "text", "source")])
+    copies = mix_plan(whole, seed=seed, **options).select("document", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64(F.lit(seed), "copy", "document")
+    return copies.repartition("shard", order % 16).sortWithinPartitions("shard", order).select("document.*")
 
 
 def _targets(sources: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:

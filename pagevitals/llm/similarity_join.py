@@ -67,12 +67,14 @@ def keep_distinct(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows that agree in both one stays, and so does one of the rows without an id that
     hold the same text.  Keeps the columns of `documents`.
     """
-    keyed = documents.withColumns({"_hash": F.xxhash64(text), "_id": F.coalesce(F.col(doc_id).cast("string"), F.concat(F.lit("-"), F.sha2(F.coalesce(text, F.lit("")), 256)))})
-    named = keyed.withColumn("_name", F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.col("_hash").alias("hash"))))
-    linked = link_similar(named, doc_id="_name", text=text, **options)
-    surplus = linked.where("doc_id != component_id").select(F.col("doc_id.id").cast("string").alias("_id"), F.col("doc_id.hash").alias("_hash")).distinct()
-    copy = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))
-    return keyed.join(surplus, ["_id", "_hash"], "left_anti").withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
+    own = F.coalesce(F.col(doc_id).cast("string"), F.concat(F.lit("-"), F.sha2(F.coalesce(text, F.lit("")), 256)))
+    name = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")))
+    # The rows travel as one column, so that none of theirs can clash with the ones added here.
+    keyed = documents.select(F.struct("*").alias("document"), own.alias("own"), F.xxhash64(text).alias("hash"), name.alias("name"), F.col(text).alias("text"))
+    linked = link_similar(keyed, doc_id="name", text="text", **options)
+    surplus = linked.where("doc_id != component_id").select(F.col("doc_id.id").cast("string").alias("own"), F.col("doc_id.hash").alias("hash")).distinct()
+    copy = F.row_number().over(Window.partitionBy("own", "hash").orderBy("hash"))
+    return keyed.select("document", "own", "hash").join(surplus, ["own", "hash"], "left_anti").withColumn("copy", copy).where("copy = 1").select("document.*")
 
 
 def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words: int) -> DataFrame:
