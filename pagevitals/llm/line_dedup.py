@@ -73,14 +73,14 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = 10, text: str = "
     rows = documents.drop("n_lines", "n_removed")
     key = [F.xxhash64(text).alias("_text_key"), F.length(text).alias("_text_length")]
     boilerplate = stored(boilerplate_lines(documents, min_sites, text, site), "boilerplate-lines")
-    # Stored, so that the join below can split a text with very many copies.
+    # Stored and always merged, so that the join below can split a text with very many copies.
     found = stored(
         rows.select(*key, F.explode(_line_hashes(F.col(text))).alias("line")).join(boilerplate, "line", "left_semi").groupBy("_text_key", "_text_length").agg(F.collect_set("line").alias("_shared")),
         "lines-to-remove",
     )
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(x)) | (F.trim(x) == ""))
-    joined = rows.select("*", *key).join(found, ["_text_key", "_text_length"], "left")
+    joined = rows.select("*", *key).join(found.hint("merge"), ["_text_key", "_text_length"], "left")
     changed = F.col("_shared").isNotNull()
     n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(lines))
     counted = joined.withColumns({"n_lines": n_lines, "n_removed": F.when(changed, n_lines - F.size(kept)).otherwise(0)})
