@@ -196,8 +196,7 @@ def busiest_clients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_vs_utc_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per property, hits whose event_date disagrees with the site's local or the UTC day.
 
-    The site table holds one row per tracked site and is broadcast after a
-    size check, since a shuffle join on three keys would skew.
+    Hits of properties that the site table does not list are counted apart.
     """
     tables = ExportTables(data_dir)
     hits = tables.hits(spark).select("property_id", "event_timestamp", "event_date")

@@ -3,8 +3,7 @@
 Percentiles are exact nearest-rank values (the ceil(0.75 n)-th smallest),
 computed by `nearest_rank`, which pre-counts values per group before a sorted
 window, so no group is ever gathered into memory.  Ratings compare values in
-raw units (LCP back in milliseconds) with the small threshold table, which is
-broadcast after a size check.
+raw units (LCP back in milliseconds) with the small threshold table.
 """
 
 from __future__ import annotations

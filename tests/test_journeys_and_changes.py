@@ -30,7 +30,7 @@ def test_measurements_go_to_the_latest_load_before_them(spark):
         metric(10, "TTFB", 100.0, "a"), metric(12, "LCP", 900.0, "b"), metric(25, "LCP", 1500.0, "b"),
         metric(20, "TTFB", 50.0, "c"), metric(21, "CLS", 0.1, None), metric(22, "CLS", 0.3, None), metric(23, "INP", None, "d"),
         view(30, page="https://a.example/other"), view(31, user=None), metric(40, "LCP", 5.0, "e", user="u2"),
-    ]
+    ]
     got = journeys.match_loads(frame(spark, hits))
     values = {(r.page_location, r.loaded_at.second): (r.ttfb, r.lcp, r.fid, r.inp, r.cls) for r in got.collect()}
     assert values == {(PAGE, 10): (100.0, 1500.0, None, None, None), (PAGE, 20): (50.0, None, None, None, 0.3), ("https://a.example/other", 30): (None,) * 5}

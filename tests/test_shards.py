@@ -25,7 +25,7 @@ def test_changes_between_versions(spark, tmp_path):
     assert {(r.source, r.property_id, r.table_suffix, r.change, r.n_old_rows, r.n_new_rows) for r in got} == {
         ("daily", 1, "20240101", "removed", 5, 0), ("daily", 2, "20240102", "corrected", 4, 4), ("daily", 1, "20240103", "unchanged", 4, 4),
         ("daily", 2, "20240104", "unchanged", 4, 4), ("daily", 1, "20240109", "added", 0, 1),
-    }
+    }
 
 
 def test_unchanged_files_are_not_opened(spark, tmp_path, monkeypatch):
