@@ -2,7 +2,8 @@
 
 Each file reads views named after the export tables (`export_events`,
 `intraday_events`, `site_properties`, `vital_thresholds`).  They serve as an
-independent second implementation the Spark jobs are tested against.
+independent second implementation the Spark jobs are tested against.  Files of
+queries over the summary write `{summary}` for the common tables that define it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ _HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     """Text of the reference SQL for query `name`."""
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    return text.replace("{summary}", (_HERE / "common" / "summary.sql").read_text().rstrip())
 
 
 def available() -> list[str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagevitals import schema as S
@@ -392,19 +392,15 @@ DEDUPED_COLUMNS = (
 def dedupe_hits(hits: DataFrame) -> DataFrame:
     """One row per distinct hit, preferring the daily copy over an intraday one.
 
-    Hits are first counted per hash of their identity, a shuffle of small rows.
-    One alone under its hash is kept as it is.  Only the others are grouped on the
-    identity (NULL equal to NULL); the smallest (source rank, remaining columns)
-    wins, so daily rows beat intraday ones and the choice is deterministic.
+    Hits are the same if their identities are, NULL equal to NULL.  The smallest (source
+    rank, remaining columns) wins, so daily rows beat intraday ones and the choice is
+    deterministic.  Keeping the first row of a window lets Spark drop copies before the
+    one shuffle; the hash comes first so that sorting rarely compares whole parameters.
     """
-    rest = ["table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce"]
-    hashed = hits.withColumn("_identity", F.xxhash64(*HIT_IDENTITY))
-    repeated = hashed.groupBy("_identity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_identity")
-    single = hashed.join(repeated, "_identity", "left_anti")
+    identity = Window.partitionBy(F.xxhash64(*HIT_IDENTITY), *HIT_IDENTITY)
     rank = F.when(F.col("source") == "daily", 0).otherwise(1)
-    picked = hashed.join(repeated, "_identity", "left_semi").groupBy(*HIT_IDENTITY).agg(F.min(F.struct(rank.alias("_r"), "source", *rest)).alias("k"))
-    chosen = picked.select(*HIT_IDENTITY, "k.source", *[f"k.{c}" for c in rest])
-    return single.select(*DEDUPED_COLUMNS).unionByName(chosen.select(*DEDUPED_COLUMNS))
+    order = identity.orderBy(rank, "source", "table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce")
+    return hits.select(*DEDUPED_COLUMNS).withColumn("_copy", F.row_number().over(order)).where("_copy = 1").select(*DEDUPED_COLUMNS)
 
 
 def dedupe_export_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -154,6 +154,12 @@ def test_dedupe_keeps_one_row_per_identity_preferring_daily(spark, sf_small):
     assert out.where(F.col("source") == "daily").count() == daily_ids.count()
 
 
+def test_dedupe_reads_each_table_once_and_drops_copies_before_its_shuffle(spark, sf_small):
+    plan = storage.dedupe_hits(ExportTables(sf_small).hits(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 1
+    assert "Partial" in plan[plan.index("Exchange"):]
+
+
 def test_validation_splits_input_and_feeds_the_summary(spark, sf_small):
     root = os.path.join(fresh_dir(), "v")
     hits = ExportTables(sf_small).hits(spark)
