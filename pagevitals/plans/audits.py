@@ -18,6 +18,11 @@ from pagevitals.sources.export import ExportTables
 HIT_IDENTITY = ("property_id", "event_timestamp", "event_name", "user_pseudo_id", "event_params")
 
 
+def hit_digest() -> Column:
+    """SHA-256 of a hit's identity.  JSON with its nulls written out tells any two identities apart."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*HIT_IDENTITY), {"ignoreNullFields": "false"}), 256))
+
+
 def _entries_with_first_flag(hits: DataFrame, *keep: str) -> DataFrame:
     """One row per parameter entry, flagged when it is its key's first entry in its row.
 

@@ -21,7 +21,7 @@ from pagevitals.operators.extract import extract_event_params
 from pagevitals.operators.summary import materialize, summarize_groups, with_event_day
 from pagevitals.sources import tables as store
 from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
-from pagevitals.plans.audits import HIT_IDENTITY
+from pagevitals.plans.audits import hit_digest
 
 CLUSTER = ("metric_name", "ga_session_id")
 
@@ -392,15 +392,14 @@ DEDUPED_COLUMNS = (
 def dedupe_hits(hits: DataFrame) -> DataFrame:
     """One row per distinct hit, preferring the daily copy over an intraday one.
 
-    Hits are the same if their identities are, NULL equal to NULL.  The smallest (source
-    rank, remaining columns) wins, so daily rows beat intraday ones and the choice is
-    deterministic.  Keeping the first row of a window lets Spark drop copies before the
-    one shuffle; the hash comes first so that sorting rarely compares whole parameters.
+    Hits are the same if their identities are, NULL equal to NULL.  Daily rows come
+    first, then the smallest of the other columns, so the choice is deterministic.
+    Keeping the first row of a window lets Spark drop copies before the one shuffle.
     """
-    identity = Window.partitionBy(F.xxhash64(*HIT_IDENTITY), *HIT_IDENTITY)
     rank = F.when(F.col("source") == "daily", 0).otherwise(1)
-    order = identity.orderBy(rank, "source", "table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce")
-    return hits.select(*DEDUPED_COLUMNS).withColumn("_copy", F.row_number().over(order)).where("_copy = 1").select(*DEDUPED_COLUMNS)
+    copies = Window.partitionBy("_identity").orderBy("_rank", "table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce")
+    keyed = hits.select(*DEDUPED_COLUMNS, hit_digest().alias("_identity"), rank.alias("_rank"))
+    return keyed.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*DEDUPED_COLUMNS)
 
 
 def dedupe_export_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

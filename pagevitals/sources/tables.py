@@ -218,6 +218,12 @@ class ChangelogTable:
         df.write.parquet(f"{self.root}/epoch={epoch}/attempt={attempt}")
         write_text(self.spark, f"{self.markers}/{epoch}", attempt)
 
+    def read_epoch(self, schema: T.StructType, epoch_id: int) -> DataFrame:
+        """The rows that a committed batch wrote."""
+        epoch = f"{int(epoch_id):012d}"
+        attempt = read_text(self.spark, f"{self.markers}/{epoch}").strip()
+        return self.spark.read.schema(schema).parquet(f"{self.root}/epoch={epoch}/attempt={attempt}")
+
     @property
     def bases(self) -> str:
         return f"{self.root}/_bases"

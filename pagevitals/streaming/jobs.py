@@ -29,7 +29,7 @@ from pagevitals.operators.collapse import COLLAPSED_COLUMNS
 from pagevitals.operators.extract import extract_event_params, int_param
 from pagevitals.operators.percentiles import nearest_rank
 from pagevitals.operators.summary import materialize, summarize_groups
-from pagevitals.plans.audits import HIT_IDENTITY
+from pagevitals.plans.audits import hit_digest
 from pagevitals.sources.export import DAILY, INTRADAY, ExportTables, default_property_id, read_vital_thresholds
 from pagevitals.sources.tables import ChangelogTable, newest_rows
 
@@ -308,13 +308,11 @@ def streaming_active_sessions(spark: SparkSession, data_dir: str, root: str | No
 def start_dedupe_hits(hits: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Pass each hit identity once; seen identities live in the checkpointed state.
 
-    The state keeps the SHA-256 of an identity, not its parameter list.  JSON with
-    its nulls written out tells any two identities apart.
+    The state keeps the SHA-256 of an identity, not its parameter list.
     The Parquet file sink commits each batch through its own log, so output is
     written exactly once across restarts.
     """
-    identity = F.unhex(F.sha2(F.to_json(F.struct(*HIT_IDENTITY), {"ignoreNullFields": "false"}), 256))
-    firsts = hits.withColumn("_identity", identity).dropDuplicates(["_identity"]).select(
+    firsts = hits.withColumn("_identity", hit_digest()).dropDuplicates(["_identity"]).select(
         "source", "table_suffix", "property_id", "event_timestamp", "event_name", "user_pseudo_id"
     )
     return firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path)
@@ -363,8 +361,10 @@ def start_summary_refresh(
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         keep_groups(batch, epoch_id)
-        touched = batch.select("property_id", "ga_session_id").distinct()
-        first, last = batch.agg(F.min("ga_session_id"), F.max("ga_session_id")).first()
+        # Read back what was written: each further use of the batch itself would run the stream's query again.
+        changed = groups_out.read_epoch(GROUP_SCHEMA, epoch_id)
+        touched = changed.select("property_id", "ga_session_id").distinct()
+        first, last = changed.agg(F.min("ga_session_id"), F.max("ga_session_id")).first()
         history = groups_out.read_all(GROUP_SCHEMA).where(F.col("ga_session_id").between(first, last))
         current = materialize(newest_rows(history.join(touched, ["property_id", "ga_session_id"], "left_semi"), MEASUREMENT_KEY))
         keep_summary(summarize_groups(current).select(*S.SUMMARY_COLUMNS), epoch_id)
