@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ from pagevitals.llm.key_filter import key_bits, may_hold
 from pagevitals.llm.store import stored
 from pagevitals.llm.text import runs, split_words, text_bytes, word_range_hash
 
-#: Counters of n-gram frequency, and the bits of an n-gram that hold its frequency class.
-COUNTERS, CLASS_BITS = 1 << 18, 6
+#: Counters of n-gram frequency are 2 to one of these powers: some for every document, so that frequent
+#: n-grams stand out in any number of documents.  Then the bits of an n-gram that hold its frequency class.
+COUNTER_BITS, CLASS_BITS = range(18, 25), 6
 #: Documents of one cell compared in one task.
 TILE_ROWS = 1000
 
@@ -138,21 +140,22 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _frequency_classes(rows: DataFrame, words: int):
     """The logarithm of how often n-grams occur, over all documents, by their first bits."""
+    bits = min(max(int(5 * rows.count()).bit_length(), COUNTER_BITS[0]), COUNTER_BITS[-1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for data, ends in text_bytes(batch["text"]):
                 _, hashes = runs(split_words(data, ends, lower=True), words)
-                counts += np.bincount((hashes >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([part.astype(np.uint32).tobytes() for part in np.split(counts, 64)], pa.binary())], ["part", "counts"])
+                np.add.at(counts, (hashes >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
+        yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([zlib.compress(part.tobytes(), 1) for part in np.split(counts, 64)], pa.binary())], ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for c in table["counts"])
+        total = sum(np.frombuffer(zlib.decompress(c.as_py()), np.uint32).astype(np.int64) for c in table["counts"])
         return pa.table({"part": table["part"][:1], "classes": pa.array([np.log2(1 + total).astype(np.uint8).tobytes()], pa.binary())})
 
     parts = rows.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, classes binary").collect()
-    classes = np.frombuffer(b"".join(r["classes"] for r in sorted(parts)) or bytes(COUNTERS), np.uint8)
+    classes = np.frombuffer(b"".join(r["classes"] for r in sorted(parts)) or bytes(1 << bits), np.uint8)
     return rows.sparkSession.sparkContext.broadcast(classes)
 
 
@@ -173,7 +176,7 @@ def _shingle_sets(column: pa.Array, words: int, classes: np.ndarray) -> Iterator
 
 
 def _ordered(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    high = classes[(hashes >> np.uint64(46)).astype(np.int64)].astype(np.int64)
+    high = classes[(hashes >> np.uint64(65 - len(classes).bit_length())).astype(np.int64)].astype(np.int64)
     return high << (63 - CLASS_BITS) | (hashes & np.uint64((1 << (63 - CLASS_BITS)) - 1)).astype(np.int64)
 
 

@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagevitals.llm import packing, quality
+from pagevitals.llm import packing, quality, similarity_join
 from pagevitals.llm.similarity_join import keep_distinct, link_similar
 from pagevitals.llm.substring_dedup import remove_repeated
 
@@ -130,3 +131,11 @@ def test_quality_is_learned_from_text(spark):
     none = quality.train(documents, labels.limit(0))
     assert {round(x.score, 6) for x in quality.score(documents, none).collect()} == {0.5}
     assert quality.score(documents.limit(0), network).count() == 0
+
+
+def test_frequent_shingles_stand_out_in_many_documents(spark):
+    """Rare word sequences count as rare however many documents there are."""
+    # Made up for the test: 40 words per document that no other document holds.
+    words = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.hash("id", i).cast("string"))
+    rows = spark.range(200_000).select(F.concat_ws(" ", words).alias("text"))
+    assert np.median(similarity_join._frequency_classes(rows, 5).value) <= 3
