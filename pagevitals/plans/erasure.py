@@ -84,7 +84,8 @@ def _digest(browser: str) -> Column:
 
 def _erased(spark: SparkSession, root: str) -> DataFrame:
     runs = [f"{root}/erased/{r}" for r in store.list_names(spark, f"{root}/erased") if store.exists(spark, f"{root}/erased/{r}/_SUCCESS")]
-    return spark.read.schema("browser string").parquet(*runs) if runs else spark.createDataFrame([], "browser string")
+    # A range of known size, unlike an empty local table, keeps the hits from being shuffled to join nothing.
+    return spark.read.schema("browser string").parquet(*runs) if runs else spark.range(0).select(F.lit("").alias("browser"))
 
 
 def _without(hits: DataFrame, erased: DataFrame) -> DataFrame:

@@ -277,12 +277,8 @@ def ingest_shards(spark: SparkSession, hits: DataFrame, root: str, only: set[tup
     run_id = store.new_run_id()
     if missing:
         wanted = spark.createDataFrame([(s["source"], s["table_suffix"]) for s in missing], "source string, table_suffix string")
-        todo = hits.join(wanted, ["source", "table_suffix"], "left_semi")
-        (
-            todo.repartitionByRange("property_id", "source", "table_suffix", "event_timestamp")
-            .write.partitionBy("property_id", "source", "table_suffix")
-            .parquet(f"{root}/events/load={run_id}")
-        )
+        todo = hits.join(F.broadcast(wanted), ["source", "table_suffix"], "left_semi")
+        store.write_partitioned(todo, f"{root}/events/load={run_id}", "property_id", "source", "table_suffix")
     if missing or gone:
         entries = [{**s, "load": run_id} for s in [*missing, *gone]]
         store.write_text(spark, f"{root}/_ledger/{run_id}.json", json.dumps(entries))
