@@ -18,9 +18,16 @@ from pagevitals.sources.export import ExportTables
 HIT_IDENTITY = ("property_id", "event_timestamp", "event_name", "user_pseudo_id", "event_params")
 
 
-def hit_digest() -> Column:
-    """SHA-256 of a hit's identity.  JSON with its nulls written out tells any two identities apart."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*HIT_IDENTITY), {"ignoreNullFields": "false"}), 256))
+def hit_digest(*columns: str | Column) -> Column:
+    """SHA-256 of some columns, by default a hit's identity.  JSON with its nulls written out tells any two apart."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*(columns or HIT_IDENTITY)), {"ignoreNullFields": "false"}), 256))
+
+
+def _unsigned_zeros(value: Column, *fields: str) -> Column:
+    """A struct whose given numbers are 0.0 where they were -0.0, which equals it but is written differently."""
+    for field in fields:
+        value = value.withField(field, value[field] + F.lit(0.0))
+    return value
 
 
 def _entries_with_first_flag(hits: DataFrame, *keep: str) -> DataFrame:
@@ -118,24 +125,19 @@ def daily_intraday_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, rows that are exact copies of another row (nested columns included).
 
-    Rows are first counted per 64-bit hash of all their columns, a shuffle of
-    small rows.  A row alone under its hash is certainly distinct; only rows
-    whose hash repeats (the copies, and any collisions) are compared exactly by
-    grouping on every column.  Both groupings combine map-side, so even a huge
-    group of copies shrinks before the shuffle.
+    Rows are told apart by a digest of all their columns, so that the shuffle carries
+    a few bytes per row, whatever share of them are copies.  Copies combine map-side.
     """
     hits = ExportTables(data_dir).hits(spark)
-    columns = [c for c in hits.columns if c != "source"]
     shard = ["source", "table_suffix"]
-    hashed = hits.withColumn("_h", F.xxhash64(*columns))
-    per_hash = hashed.groupBy(*shard, "_h").agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_hash.where(F.col("n") > 1).select(*shard, "_h")
-    exact = hashed.join(repeated, [*shard, "_h"], "left_semi").groupBy("source", *columns).agg(F.count(F.lit(1)).alias("c"))
-    distinct_repeated = exact.groupBy(*shard).agg(F.count(F.lit(1)).alias("m"))
-    totals = per_hash.groupBy(*shard).agg(F.sum("n").alias("n_rows"), F.count_if(F.col("n") == 1).alias("singles"))
-    out = totals.join(distinct_repeated, shard, "left")
-    n_distinct = F.col("singles") + F.coalesce("m", F.lit(0))
-    return out.select(*shard, "n_rows", n_distinct.alias("n_distinct"), (F.col("n_rows") - n_distinct).alias("n_extra"))
+    plain = {
+        "event_params": F.transform("event_params", lambda e: e.withField("value", _unsigned_zeros(e["value"], "float_value", "double_value"))),
+        "ecommerce": _unsigned_zeros(F.col("ecommerce"), "purchase_revenue"),
+    }
+    columns = [plain.get(c, F.col(c)).alias(c) for c in hits.columns if c not in shard]
+    copies = hits.groupBy(*shard, hit_digest(*columns).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    out = copies.groupBy(*shard).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+    return out.select(*shard, "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_extra"))
 
 
 def _session_entry_state(params: str = "event_params") -> tuple[Column, Column, Column]:

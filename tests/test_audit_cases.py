@@ -66,3 +66,9 @@ def test_overlap_counts_intraday_rows_found_in_any_daily_shard(spark):
     assert got == [(1, "20240101", 4, 2, 3)]
     rows = storage.dedupe_export_events(spark, folder, f"{folder}/deduped").select("source", "event_name", "event_date").collect()
     assert sorted(map(tuple, rows), key=str) == [("daily", "click", "20240101"), ("daily", None, "20240102"), ("intraday", "click", "20240101")]
+
+
+def test_copies_are_counted_without_moving_whole_rows(spark, sf_small):
+    """The shuffle of the copy audit carries digests, however many rows are copies."""
+    plan = audits.exact_duplicate_audit(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and "Join" not in plan
