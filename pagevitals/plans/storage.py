@@ -347,8 +347,8 @@ def validate_hits(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     """
     tagged = validation_rules(hits)
     quarantine = tagged.where(F.size("rules") > 0).select("*", F.explode("rules").alias("rule")).drop("rules")
-    quarantine.write.partitionBy("source").parquet(f"{root}/quarantine")
-    tagged.where(F.size("rules") == 0).drop("rules").write.partitionBy("source").parquet(f"{root}/clean")
+    store.write_partitioned(quarantine, f"{root}/quarantine", "source")
+    store.write_partitioned(tagged.where(F.size("rules") == 0).drop("rules"), f"{root}/clean", "source")
     stored = spark.read.schema(QUARANTINE_STORED).parquet(f"{root}/quarantine")
     return stored.select("source", "table_suffix", "property_id", "event_timestamp", "event_name", "user_pseudo_id", "rule")
 
@@ -401,5 +401,5 @@ def dedupe_hits(hits: DataFrame) -> DataFrame:
 def dedupe_export_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one row per distinct hit and read the stored table back."""
     target = root or new_run_folder(spark, "deduped")
-    dedupe_hits(ExportTables(data_dir).hits(spark)).write.partitionBy("property_id").parquet(target)
+    store.write_partitioned(dedupe_hits(ExportTables(data_dir).hits(spark)), target, "property_id")
     return spark.read.schema(DEDUPED_STORED).parquet(target).select(*DEDUPED_COLUMNS)

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from pagevitals.plans import core, storage, vitals
+from pagevitals.plans import core, erasure, storage, vitals
 from pagevitals.plans.sql import reference_sql
 from pagevitals.schema import STORED_SUMMARY, SUMMARY_COLUMNS
 from pagevitals.sources import tables as store
@@ -252,3 +252,19 @@ def test_incremental_refresh_reads_only_shards_of_touched_sessions(spark):
     now = [report("20240101", 1, 3000.0), report("20240102", 1, 1000.0), broken]
     got = storage.incremental_refresh(spark, frame(spark, now), 1, root, ["20240101"])
     assert sorted((r.metric_id, r.metric_value) for r in got.collect()) == [("m1-20240101", 3.0), ("m1-20240102", 1.0), ("m2-20240103", 1.0)]
+
+
+def test_stored_events_are_written_where_they_are_read(spark, sf_small, monkeypatch):
+    """Raw hits are neither shuffled nor sorted on their way into the stored tables."""
+    plans, write = [], store.write_partitioned
+
+    def watched(rows, path, *columns):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path, *columns)
+
+    monkeypatch.setattr(store, "write_partitioned", watched)
+    storage.ingest_export_shards(spark, sf_small, root=fresh_dir())
+    storage.validate_export_events(spark, sf_small, root=os.path.join(fresh_dir(), "v"))
+    erasure.load(spark, ExportTables(sf_small).hits(spark), [], fresh_dir())
+    assert len(plans) == 4
+    assert not any(step in plan for plan in plans for step in ("hashpartitioning", "rangepartitioning", "Sort"))
