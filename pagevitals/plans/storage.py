@@ -20,7 +20,7 @@ from pagevitals.operators.collapse import collapse_reports
 from pagevitals.operators.extract import extract_event_params
 from pagevitals.operators.summary import materialize, summarize_groups, with_event_day
 from pagevitals.sources import tables as store
-from pagevitals.sources.export import ExportTables, default_property_id, parse_property_id
+from pagevitals.sources.export import PLACE, ExportTables, default_property_id, parse_property_id
 from pagevitals.plans.audits import hit_digest
 
 CLUSTER = ("metric_name", "ga_session_id")
@@ -385,21 +385,37 @@ DEDUPED_COLUMNS = (
 )
 
 
-def dedupe_hits(hits: DataFrame) -> DataFrame:
+def dedupe_hits(hits: DataFrame, columns: tuple[str, ...] = DEDUPED_COLUMNS, ties: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct hit, preferring the daily copy over an intraday one.
 
     Hits are the same if their identities are, NULL equal to NULL.  Daily rows come
-    first, then the smallest of the other columns, so the choice is deterministic.
-    Keeping the first row of a window lets Spark drop copies before the one shuffle.
+    first, then the smallest of the other columns and of `ties`, so the choice is deterministic.
+    Keeping the first row of a window lets Spark drop copies before the one shuffle,
+    which carries `columns` and what the choice depends on.
     """
     rank = F.when(F.col("source") == "daily", 0).otherwise(1)
-    copies = Window.partitionBy("_identity").orderBy("_rank", "table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce")
-    keyed = hits.select(*DEDUPED_COLUMNS, hit_digest().alias("_identity"), rank.alias("_rank"))
-    return keyed.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*DEDUPED_COLUMNS)
+    order = ("table_suffix", "event_date", "device", "geo", "traffic_source", "ecommerce", *ties)
+    copies = Window.partitionBy("_identity").orderBy("_rank", *order)
+    keyed = hits.select(*dict.fromkeys((*columns, *order)), hit_digest().alias("_identity"), rank.alias("_rank"))
+    return keyed.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*columns)
+
+
+def distinct_stored_hits(hits: DataFrame) -> DataFrame:
+    """The rows that `dedupe_hits` keeps of hits read with their place, without shuffling them whole.
+
+    The copies to keep are chosen by place.  Their places, a bit for each row of a
+    file, go to all tasks, which then read the hits again and pass the kept ones on.
+    """
+    bucket, bit = F.bitmap_bucket_number("row"), F.bitmap_bit_position("row")
+    places = dedupe_hits(hits, PLACE, PLACE)
+    kept = places.groupBy(F.col("file").alias("_file"), bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_kept"))
+    byte = F.conv(F.hex(F.substring("_kept", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    is_kept = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return hits.join(F.broadcast(kept), (F.col("file") == F.col("_file")) & (bucket == F.col("_bucket")) & is_kept, "left_semi").select(*DEDUPED_COLUMNS)
 
 
 def dedupe_export_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one row per distinct hit and read the stored table back."""
     target = root or new_run_folder(spark, "deduped")
-    store.write_partitioned(dedupe_hits(ExportTables(data_dir).hits(spark)), target, "property_id")
+    store.write_partitioned(distinct_stored_hits(ExportTables(data_dir).hits(spark, with_place=True)), target, "property_id")
     return spark.read.schema(DEDUPED_STORED).parquet(target).select(*DEDUPED_COLUMNS)

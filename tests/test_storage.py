@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 import pytest
@@ -160,6 +161,16 @@ def test_dedupe_reads_each_table_once_and_drops_copies_before_its_shuffle(spark,
     assert "Partial" in plan[plan.index("Exchange"):]
 
 
+def test_stored_hits_are_deduplicated_without_shuffling_their_parameters(spark, sf_small, capsys):
+    hits = ExportTables(sf_small).hits(spark, with_place=True)
+    rows = storage.distinct_stored_hits(hits)
+    rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("event_params" in columns for columns in shuffled)
+    want = storage.dedupe_hits(hits)
+    assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+
+
 def test_validation_splits_input_and_feeds_the_summary(spark, sf_small):
     root = os.path.join(fresh_dir(), "v")
     hits = ExportTables(sf_small).hits(spark)
