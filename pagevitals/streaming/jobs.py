@@ -28,7 +28,7 @@ from pagevitals.functions import columns as C
 from pagevitals.operators.collapse import COLLAPSED_COLUMNS
 from pagevitals.operators.extract import extract_event_params, int_param
 from pagevitals.operators.percentiles import nearest_rank
-from pagevitals.operators.summary import materialize, summarize_groups
+from pagevitals.operators.summary import summarize_groups
 from pagevitals.plans.audits import hit_digest
 from pagevitals.sources.export import DAILY, INTRADAY, ExportTables, default_property_id, read_vital_thresholds
 from pagevitals.sources.tables import ChangelogTable, newest_rows
@@ -362,13 +362,13 @@ def start_summary_refresh(
     def sink(batch: DataFrame, epoch_id: int) -> None:
         keep_groups(batch, epoch_id)
         # Read back what was written: each further use of the batch itself would run the stream's query again.
-        changed = groups_out.read_epoch(GROUP_SCHEMA, epoch_id)
-        touched = changed.select("property_id", "ga_session_id").distinct()
-        first, last = changed.agg(F.min("ga_session_id"), F.max("ga_session_id")).first()
-        history = groups_out.read_all(GROUP_SCHEMA).where(F.col("ga_session_id").between(first, last))
-        current = materialize(newest_rows(history.join(touched, ["property_id", "ga_session_id"], "left_semi"), MEASUREMENT_KEY))
+        current = changed = groups_out.read_epoch(GROUP_SCHEMA, epoch_id)
+        if not groups_out.one_batch():
+            touched = changed.select("property_id", "ga_session_id").distinct()
+            first, last = changed.agg(F.min("ga_session_id"), F.max("ga_session_id")).first()
+            history = groups_out.read_all(GROUP_SCHEMA).where(F.col("ga_session_id").between(first, last))
+            current = newest_rows(history.join(touched, ["property_id", "ga_session_id"], "left_semi"), MEASUREMENT_KEY)
         keep_summary(summarize_groups(current).select(*S.SUMMARY_COLUMNS), epoch_id)
-        current.unpersist()
 
     return _run(collapse_stream(scoped).select(*GROUP_SCHEMA.fieldNames()), checkpoint, sink)
 

@@ -96,6 +96,17 @@ def test_replayed_epoch_is_written_once(spark):
     assert sorted(map(tuple, out.latest(schema, ["k"]).collect())) == [(1, "c"), (2, "b")]
 
 
+def test_rows_of_a_single_batch_are_read_without_a_shuffle(spark):
+    out = ChangelogTable(spark, tempfile.mkdtemp(prefix="pagevitals-log-"))
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "k long, v string")
+    out.write_epoch(rows, 0)
+    latest = out.latest(rows.schema, ["k"])
+    assert "Exchange" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, latest.collect()), key=str) == [(1, "a"), (None, "b")]
+    out.write_epoch(spark.createDataFrame([(None, "c")], "k long, v string"), 1)
+    assert sorted(map(tuple, out.latest(rows.schema, ["k"]).collect()), key=str) == [(1, "a"), (None, "c")]
+
+
 def test_compaction_keeps_the_latest_rows(spark):
     out = ChangelogTable(spark, tempfile.mkdtemp(prefix="pagevitals-log-"))
     schema = spark.createDataFrame([], "k long, v string").schema
