@@ -101,7 +101,8 @@ def _compare(rows: DataFrame, described: DataFrame, classes, percent: int, words
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(member_bits.value, _short_keys(batch["key"].to_pylist()))))
             firsts = [f.values.to_numpy() for f in batch["first"]]
-            shared = [f[may_hold(gram_bits.value, f)].tobytes() for f in firsts]
+            # Half of each n-gram's bits will do here: where two agree in them, more sets pass the filters, never fewer.
+            shared = [f[may_hold(gram_bits.value, f)].astype(np.uint32).tobytes() for f in firsts]
             yield pa.RecordBatch.from_arrays([batch["key"], batch["n_shingles"], pa.array([f[-1] for f in firsts], pa.int64()), pa.array(shared, pa.binary()), batch["spread"]], ["key", "n_shingles", "last", "shared", "spread"])
 
     outlines = described.where("n_shingles > 0").select("key", "n_shingles", "first", "spread").mapInArrow(keep_members, "key binary, n_shingles long, last long, shared binary, spread binary")
@@ -242,7 +243,7 @@ def _partners(table: pa.Table, percent: int) -> pa.Table:
     A pair that meets in several cells counts in the first of them only, so that
     whole sets are not sent to the others.
     """
-    firsts = [np.frombuffer(g, np.int64) for g in table["shared"].to_pylist()]
+    firsts = [np.frombuffer(g, np.uint32) for g in table["shared"].to_pylist()]
     spread = np.stack([np.frombuffer(s, np.int32) for s in table["spread"].to_pylist()])
     t = _lay_out(table, firsts, table["n_shingles"].to_numpy(), table["last"].to_numpy(), spread, percent)
     cell, cells = table["cell"][0].as_py(), table["cells"].to_pylist()
@@ -289,7 +290,7 @@ def _short_keys(keys: list[bytes]) -> np.ndarray:
 
 
 def _shared_first(firsts: list[np.ndarray]) -> np.ndarray:
-    """How many of their first n-grams any two sets share."""
+    """How many of their first n-grams any two sets share; more than that where one repeats a number."""
     grams = np.concatenate(firsts)
     owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
     _, number, times = np.unique(grams, return_inverse=True, return_counts=True)
@@ -300,6 +301,6 @@ def _shared_first(firsts: list[np.ndarray]) -> np.ndarray:
     for start in range(0, int(number.max(initial=-1)) + 1, 4096):
         part = (number >= start) & (number < start + 4096)
         block = np.zeros((len(firsts), 4096), np.float32)
-        block[owner[part], number[part] - start] = 1
+        np.add.at(block, (owner[part], number[part] - start), 1)
         total += block @ block.T
     return total

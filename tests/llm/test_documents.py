@@ -139,3 +139,9 @@ def test_frequent_shingles_stand_out_in_many_documents(spark):
     words = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.hash("id", i).cast("string"))
     rows = spark.range(200_000).select(F.concat_ws(" ", words).alias("text"))
     assert np.median(similarity_join._frequency_classes(rows, 5).value) <= 3
+
+
+def test_shortened_ngrams_never_hide_what_two_sets_share():
+    """Two n-grams of a set that look alike once shortened still count as two."""
+    alike = np.array([7, 7, 9], np.uint32)
+    assert similarity_join._shared_first([alike, alike])[0, 1] >= 3
